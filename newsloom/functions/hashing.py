@@ -1,0 +1,71 @@
+"""Term hashing as used by the classifier's hashed term-count features.
+
+A term's bucket is the 32-bit MurmurHash3 (x86 variant, seed 42) of its UTF-8
+bytes, read as a signed integer, taken modulo the feature width and made
+non-negative.  That is the bucket Spark's ``HashingTF`` gives a term, so the
+tabular term counts here line up with the model's feature vectors.
+
+Spark SQL's ``hash()`` runs a variant that treats trailing bytes differently,
+so the bucket is computed in an Arrow-batched pandas UDF that hashes each
+distinct term of a batch once.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
+
+_C1 = 0xCC9E2D51
+_C2 = 0x1B873593
+_MASK = 0xFFFFFFFF
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _MASK
+
+
+def murmur3_32(data: bytes, seed: int = 42) -> int:
+    """MurmurHash3 x86 32-bit of ``data``, as a signed 32-bit integer."""
+    h = seed & _MASK
+    n_blocks = len(data) // 4
+    for i in range(n_blocks):
+        k = int.from_bytes(data[4 * i:4 * i + 4], "little")
+        k = (k * _C1) & _MASK
+        k = _rotl(k, 15)
+        k = (k * _C2) & _MASK
+        h ^= k
+        h = _rotl(h, 13)
+        h = (h * 5 + 0xE6546B64) & _MASK
+    tail = data[4 * n_blocks:]
+    if tail:
+        k = int.from_bytes(tail, "little")
+        k = (k * _C1) & _MASK
+        k = _rotl(k, 15)
+        k = (k * _C2) & _MASK
+        h ^= k
+    h ^= len(data)
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _MASK
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _MASK
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def term_bucket_value(term: str, num_features: int) -> int:
+    """The non-negative bucket of ``term`` among ``num_features``."""
+    return murmur3_32(term.encode("utf-8")) % num_features
+
+
+def term_bucket(term: Column, num_features: int) -> Column:
+    """Column expression: the hashed feature bucket of each term."""
+
+    @F.pandas_udf(IntegerType())
+    def _bucket(terms: pd.Series) -> pd.Series:
+        uniques = pd.unique(terms.dropna())
+        table = {t: term_bucket_value(t, num_features) for t in uniques}
+        return terms.map(table).astype("Int32")
+
+    return _bucket(term)
