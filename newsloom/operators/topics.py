@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, FloatType, IntegerType, LongType,
                                StringType, StructField, StructType)
 
-from newsloom.session import path_exists
+from newsloom.session import path_exists, spread_for_cpu
 
 # Topic counts served per category; other categories get no model.
 DEFAULT_TOPIC_COUNTS = {"Business": 3, "Sci/Tech": 4, "Sports": 4, "World": 3}
@@ -155,6 +155,7 @@ SCORED_SCHEMA = StructType([
 def score_by_category(rows: DataFrame, models: dict[str, TopicModel],
                       keep: list[str], category_col: str = "category") -> DataFrame:
     """Scores each row with its category's model; rows of other categories drop."""
+    rows = spread_for_cpu(rows)
     parts = []
     for category, model in sorted(models.items()):
         subset = rows.where(F.col(category_col) == category)

@@ -110,3 +110,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = configured or f"{store_root(spark)}/checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """``df`` spread over every core before CPU-heavy per-row work.
+
+    A small input stored as one file or row group is read by one task; when
+    ``df`` has fewer partitions than the cluster has cores it is
+    redistributed round-robin, otherwise it is returned as is.  At scale,
+    inputs already have far more splits than cores and nothing changes.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
