@@ -158,10 +158,30 @@ def accuracy(predicted: DataFrame, actual: str = "actual") -> float:
     return float(row["a"]) if row["a"] is not None else float("nan")
 
 
-def _fold_scores(hashed: DataFrame, fold: int, settings: ClassifierSettings, mdf: int):
-    train = hashed.where(F.col("fold") != fold).select("tf", "label")
-    valid = hashed.where(F.col("fold") == fold).select("tf", "label")
-    grid = [replace(settings, min_doc_freq=mdf, reg_param=r, elastic_net_param=e)
+def active_groups(doc_freq: np.ndarray, n_docs: int, floors: tuple[int, ...]
+                  ) -> list[tuple[int, ...]]:
+    """Floors grouped by the set of buckets they keep active.
+
+    A bucket is active when its document frequency reaches the floor and its
+    weight ``ln((N+1)/(df+1))`` is not 0 (df < N).  Floors with the same
+    active set give identical features, so their models are fitted once.
+    """
+    groups: dict[tuple, list[int]] = {}
+    usable = (doc_freq > 0) & (doc_freq < n_docs)
+    for floor in floors:
+        active = tuple(np.flatnonzero(usable & (doc_freq >= floor)).tolist())
+        groups.setdefault(active, []).append(floor)
+    return [tuple(v) for v in groups.values()]
+
+
+def document_frequencies(hashed: DataFrame, settings: ClassifierSettings):
+    model = IDF(inputCol="tf", outputCol="features", minDocFreq=0).fit(hashed)
+    return np.asarray(model.docFreq), int(model.numDocs)
+
+
+def _group_scores(train: DataFrame, valid: DataFrame, fold: int,
+                  settings: ClassifierSettings, floors: tuple[int, ...]):
+    grid = [replace(settings, min_doc_freq=floors[0], reg_param=r, elastic_net_param=e)
             for r in REG_GRID for e in ELASTIC_NET_GRID]
     idf_model, slicer, models = fit_on_hashed(train, grid[0], grid)
     valid_features = slicer.transform(idf_model.transform(valid)).checkpoint(eager=True)
@@ -170,8 +190,9 @@ def _fold_scores(hashed: DataFrame, fold: int, settings: ClassifierSettings, mdf
         acc = (m.transform(valid_features)
                .agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a"))
                .first()["a"])
-        out.append(((mdf, s.reg_param, s.elastic_net_param), fold,
-                    float(acc) if acc is not None else 0.0))
+        for floor in floors:
+            out.append(((floor, s.reg_param, s.elastic_net_param), fold,
+                        float(acc) if acc is not None else 0.0))
     return out
 
 
@@ -181,8 +202,9 @@ def cross_validate(train: DataFrame, settings: ClassifierSettings,
     """Mean held-out-fold accuracy of every grid point; IDF is fitted per fold.
 
     ``train`` has ``tag_id``, ``category``, ``tokens``.  Folds are a seeded
-    function of ``tag_id``.  Each (fold, floor) task fits the floor on the
-    training folds and then every regularisation point; tasks run
+    function of ``tag_id``.  Per fold, floors that keep the same buckets
+    share one set of fits; each (fold, floor group) fits the floor on the
+    training folds and then every regularisation point.  Tasks run
     concurrently as separate Spark jobs.  Returns the list of
     ``((min_doc_freq, reg, en), cv_accuracy)`` and the labels used.
     """
@@ -191,9 +213,19 @@ def cross_validate(train: DataFrame, settings: ClassifierSettings,
         assign_folds(attach_labels(train.select("tag_id", "category", "tokens"), labels),
                      "tag_id", fold_seed, folds))
     hashed = sized_for_training(hashed.select("tf", "label", "fold"))
-    tasks = [(f, m) for m in min_doc_freqs for f in range(folds)]
+    splits = [(f, hashed.where(F.col("fold") != f).select("tf", "label"),
+               hashed.where(F.col("fold") == f).select("tf", "label")) for f in range(folds)]
+
+    def groups_of(split):
+        fold, fold_train, _ = split
+        doc_freq, n_docs = document_frequencies(fold_train, settings)
+        return [(fold, g) for g in active_groups(doc_freq, n_docs, tuple(min_doc_freqs))]
+
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        parts = list(pool.map(lambda t: _fold_scores(hashed, t[0], settings, t[1]), tasks))
+        tasks = [t for part in pool.map(groups_of, splits) for t in part]
+        parts = list(pool.map(
+            lambda t: _group_scores(splits[t[0]][1], splits[t[0]][2], t[0], settings, t[1]),
+            tasks))
     sums: dict[tuple, float] = {}
     for part in parts:
         for key, _fold, acc in part:

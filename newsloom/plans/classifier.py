@@ -9,6 +9,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, StructField
 
 from newsloom.operators import classifier as clf
 from newsloom.operators.cleaning import TextCleaner
+from newsloom.operators.corpus import label_index
 from newsloom.operators.evaluation import class_ratios
 from newsloom.operators.features import split_sides
 from newsloom.operators.users import latest_history
@@ -172,11 +173,23 @@ def min_doc_freq_sweep(spark: SparkSession, data_dir: str,
     test = sides.where(F.col("side") == "test").select(
         "tag_id", F.col("category").alias("actual"), "tokens").checkpoint(eager=True)
     results, _ = clf.cross_validate(train, SERVED, tuple(candidates), fold_seed=seed)
+    best = {mdf: clf.best_point([kv for kv in results if kv[0][0] == mdf]) for mdf in candidates}
+    # Floors that keep the same buckets on the train side and share a best
+    # point give the same model, so each distinct model is fitted once.
+    labels = label_index(train)
+    hashed = clf.hashing_stage(SERVED).transform(
+        clf.attach_labels(train.select("category", "tokens"), labels)).select("tf", "label")
+    doc_freq, n_docs = clf.document_frequencies(clf.sized_for_training(hashed), SERVED)
+    accuracy_of: dict[tuple, float] = {}
     rows = []
-    for mdf in candidates:
-        (m, reg, en), score = clf.best_point([kv for kv in results if kv[0][0] == mdf])
-        model = clf.fit_classifier(train, clf.with_settings(SERVED, m, reg, en))
-        test_acc = clf.accuracy(model.predict(test))
-        rows.append([int(mdf), float(reg), float(en), float(score), test_acc])
+    for group in clf.active_groups(doc_freq, n_docs, tuple(candidates)):
+        for mdf in group:
+            (_m, reg, en), score = best[mdf]
+            key = (group, reg, en)
+            if key not in accuracy_of:
+                model = clf.fit_classifier(train, clf.with_settings(SERVED, mdf, reg, en))
+                accuracy_of[key] = clf.accuracy(model.predict(test))
+            rows.append([int(mdf), float(reg), float(en), float(score), accuracy_of[key]])
+    rows.sort(key=lambda r: r[0])
     best_mdf = min(rows, key=lambda r: (-r[3], r[0]))[0]
     return spark.createDataFrame([tuple(r) + (r[0] == best_mdf,) for r in rows], SWEEP_SCHEMA)
