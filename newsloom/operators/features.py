@@ -2,8 +2,8 @@
 
 These are the tabular forms of what the classifier and the topic models
 consume.  Counting is ``explode`` + ``groupBy`` (partial aggregation before
-the shuffle); ranking a vocabulary splits the work by count value so that no
-single task has to sort a whole category's vocabulary.
+the shuffle); ranking a vocabulary splits the work by count value and term
+prefix so that no single task has to sort a whole category's vocabulary.
 """
 
 from __future__ import annotations
@@ -29,25 +29,36 @@ def term_counts(tokens: DataFrame, key: str, extra: list[str] | None = None,
     return exploded.groupBy(key, *extra, "term").agg(F.count(F.lit(1)).alias("n"))
 
 
-def vocabulary(counts: DataFrame, group: str, key: str, vocab_size: int) -> DataFrame:
+def vocabulary(counts: DataFrame, group: str, key: str, vocab_size: int,
+               prefix_chars: int = 2) -> DataFrame:
     """Per ``group``: terms ranked by total count desc, then term; index = rank - 1.
 
-    The rank of a term is the number of terms of its group with a larger
-    total plus its position among the terms with the same total.  Totals take
-    few distinct values, so the first part is a small table of cumulative
-    counts; the second part is a window over one ``(group, total)`` bucket.
+    A term's rank is the number of terms of its group that come before it:
+    those with a larger total, then those with the same total and a smaller
+    term.  Both parts come from small tables of counts (per distinct total,
+    and per term prefix within a total), because prefix order agrees with
+    term order.  Only terms sharing a total and a ``prefix_chars`` prefix
+    are sorted together, so the most common total (terms seen once, often
+    most of a vocabulary) never lands in one task.
     """
-    stats = counts.groupBy(group, "term").agg(
+    stats = (counts.groupBy(group, "term").agg(
         F.sum("n").alias("total"), F.count(F.lit(1)).alias("docs"))
+        .withColumn("_prefix", F.substring("term", 1, prefix_chars)))
     per_total = stats.groupBy(group, "total").agg(F.count(F.lit(1)).alias("_terms"))
     above = Window.partitionBy(group).orderBy(F.col("total").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = per_total.select(group, "total",
-                               F.coalesce(F.sum("_terms").over(above), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(group, "total").orderBy(F.col("term").asc())
-    ranked = (stats.join(offsets, [group, "total"])
-              .withColumn("term_index",
-                          (F.col("_offset") + F.row_number().over(within) - 1).cast("int")))
+    total_offsets = per_total.select(
+        group, "total", F.coalesce(F.sum("_terms").over(above), F.lit(0)).alias("_t_off"))
+    per_prefix = stats.groupBy(group, "total", "_prefix").agg(F.count(F.lit(1)).alias("_terms"))
+    before = Window.partitionBy(group, "total").orderBy("_prefix").rowsBetween(
+        Window.unboundedPreceding, -1)
+    prefix_offsets = per_prefix.select(
+        group, "total", "_prefix", F.coalesce(F.sum("_terms").over(before), F.lit(0)).alias("_p_off"))
+    within = Window.partitionBy(group, "total", "_prefix").orderBy(F.col("term").asc())
+    ranked = (stats.join(total_offsets, [group, "total"])
+              .join(prefix_offsets, [group, "total", "_prefix"])
+              .withColumn("term_index", (F.col("_t_off") + F.col("_p_off")
+                                         + F.row_number().over(within) - 1).cast("int")))
     return (ranked.where(F.col("term_index") < vocab_size)
             .select(group, "term_index", "term", "total", "docs"))
 

@@ -262,3 +262,17 @@ def test_predictions_are_stable(spark, sf0001):
     for r in a:
         by_tokens.setdefault(tuple(r["tokens"]), set()).add(r["category"])
     assert all(len(v) == 1 for v in by_tokens.values())
+
+
+def test_vocabulary_ranks_with_short_prefixes_and_ties(spark):
+    words = ["b", "ba", "a", "ab", "aa", "abc", "c", "ca", "é", "z", "a_b", "Ab"]
+    rows = [(i, "X", words[: (i % len(words)) + 1]) for i in range(40)]
+    df = spark.createDataFrame(rows, "id long, category string, tokens array<string>")
+    counts = feat.term_counts(df, "id", ["category"])
+    totals = Counter(t for _, _, toks in rows for t in toks)
+    expected = [t for t, _ in sorted(totals.items(), key=lambda kv: (-kv[1], kv[0].encode()))]
+    for prefix in (1, 2, 5):
+        got = feat.vocabulary(counts, "category", "id", 1000, prefix_chars=prefix).collect()
+        assert [r["term"] for r in sorted(got, key=lambda r: r["term_index"])] == expected
+    capped = feat.vocabulary(counts, "category", "id", 4).collect()
+    assert sorted(r["term_index"] for r in capped) == [0, 1, 2, 3]
