@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import WHITESPACE_CLASS, split_words
+from newsloom.functions.text import split_words
 
 # Largest lexicon (rows) inlined into expressions; larger ones are joined.
 INLINE_LIMIT = 5000
@@ -100,4 +100,4 @@ def load_lexicons(abbreviations: DataFrame, emoji: DataFrame, verb_forms: DataFr
 
 
 __all__ = ["INLINE_LIMIT", "Lexicons", "LexiconTooLarge", "emoji_replacements",
-           "load_lexicons", "parse_abbreviations", "WHITESPACE_CLASS"]
+           "load_lexicons", "parse_abbreviations"]

@@ -22,8 +22,8 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, DoubleType, FloatType, IntegerType, LongType,
-                               StringType, StructField, StructType)
+from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, StringType, StructField,
+                               StructType)
 
 from newsloom.session import path_exists, spread_for_cpu
 
@@ -144,14 +144,6 @@ def fit_models(tokens: DataFrame, vocab: DataFrame, topic_counts: dict[str, int]
         return dict(pool.map(one, sorted(topic_counts.items())))
 
 
-SCORED_SCHEMA = StructType([
-    StructField("id", LongType(), True),
-    StructField("category", StringType(), True),
-    StructField("mixture", ArrayType(FloatType()), True),
-    StructField("topic", IntegerType(), True),
-])
-
-
 def score_by_category(rows: DataFrame, models: dict[str, TopicModel],
                       keep: list[str], category_col: str = "category") -> DataFrame:
     """Scores each row with its category's model; rows of other categories drop."""

@@ -62,4 +62,5 @@ JOBS = {
     "user_interests": users.user_interests,
     "recommend_posts": users.recommend_posts,
     "recommendation_feed": users.recommendation_feed,
+    "recommendation_coverage": users.recommendation_coverage,
 }

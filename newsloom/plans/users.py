@@ -12,7 +12,8 @@ from newsloom.operators import recommend as rec
 from newsloom.operators.catalogue import dedupe_posts
 from newsloom.operators.users import dominant_by_count, latest_history, tracked_category_counts
 from newsloom.plans.pages import page_images
-from newsloom.plans.topics import scored_catalogue, topic_top_terms, user_topic_rows
+from newsloom.plans.topics import (scored_catalogue, served_topic_models, topic_top_terms,
+                                   user_topic_rows)
 from newsloom.session import Workspace
 from newsloom.sources.tables import read_table
 
@@ -120,3 +121,36 @@ def recommendation_feed(spark: SparkSession, data_dir: str, n: int = 5,
                     F.col("descriptions").alias("title"), "created_utc", "source_url",
                     "post_url", "image_url"))
     return ws.write(feed, FEED_TABLE)
+
+
+def recommendation_coverage(spark: SparkSession, data_dir: str, n: int = 5,
+                            seed: int = DEFAULT_RECOMMEND_SEED) -> DataFrame:
+    """How each topic pool is used by the recommendations of one run.
+
+    One row per fitted (category, topic): ``pool_size`` (distinct catalogue
+    posts scored into it), ``users`` (users whose interest it is and who got
+    picks), ``picks`` (rows recommended from it), ``shown_posts`` (distinct
+    posts among them) and ``shown_share`` (shown_posts / pool_size, null for
+    an empty pool).  Small shares mean users of a topic see the same few
+    posts; empty pools mean users whose interest has nothing to show.
+    """
+    models = served_topic_models(spark, data_dir)
+    grid = spark.createDataFrame([(c, t) for c, m in sorted(models.items()) for t in range(m.k)],
+                                 "category string, topic int")
+    pools = topic_pool(spark, data_dir).groupBy("category", "topic").agg(
+        F.count(F.lit(1)).alias("pool_size"))
+    picks = recommend_posts(spark, data_dir, n, seed).groupBy("category", "topic").agg(
+        F.count_distinct("user_name").alias("users"),
+        F.count(F.lit(1)).alias("picks"),
+        F.count_distinct("id").alias("shown_posts"))
+    joined = (grid.join(pools, ["category", "topic"], "left")
+              .join(picks, ["category", "topic"], "left"))
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        "category", "topic",
+        F.coalesce("pool_size", zero).alias("pool_size"),
+        F.coalesce("users", zero).alias("users"),
+        F.coalesce("picks", zero).alias("picks"),
+        F.coalesce("shown_posts", zero).alias("shown_posts"),
+        F.try_divide(F.col("shown_posts").cast("double"), F.col("pool_size").cast("double"))
+        .alias("shown_share"))

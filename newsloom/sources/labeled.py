@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from newsloom.operators.corpus import LABELED_LIMITS
 from newsloom.session import path_exists
@@ -22,14 +22,6 @@ LABELED_CSV_SCHEMA = StructType([
     StructField("description", StringType(), True),
 ])
 
-LABELED_TABLE_SCHEMA = StructType([
-    StructField("tag_id", LongType(), False),
-    StructField("category", StringType(), True),
-    StructField("descriptions", StringType(), True),
-    StructField("split", StringType(), False),
-])
-
-
 def csv_scan(spark: SparkSession, path: str, schema: StructType = LABELED_CSV_SCHEMA,
              **options: str) -> DataFrame:
     """Read a headed CSV with a fixed schema.

@@ -19,8 +19,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
-                               StructType, TimestampType)
+from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 from newsloom.operators import ingest as ing
 from newsloom.sources import listings as lst
@@ -35,15 +35,6 @@ LANDED_LISTING_SCHEMA = StructType([
     StructField("body", StringType(), True),
 ])
 
-FEED_SCHEMA = StructType([
-    StructField("feed", StringType(), True),
-    StructField("category", StringType(), True),
-    StructField("listing_url", StringType(), True),
-    StructField("permalink_prefix", StringType(), True),
-    StructField("active", BooleanType(), True),
-])
-
-
 class FeedStreamSink:
     """Where a feed stream writes: catalogue, cursor log and quarantine tables."""
 

@@ -276,3 +276,18 @@ def test_vocabulary_ranks_with_short_prefixes_and_ties(spark):
         assert [r["term"] for r in sorted(got, key=lambda r: r["term_index"])] == expected
     capped = feat.vocabulary(counts, "category", "id", 4).collect()
     assert sorted(r["term_index"] for r in capped) == [0, 1, 2, 3]
+
+
+def test_recommendation_coverage_agrees_with_picks(spark, sf0001):
+    from newsloom.plans import users as plan_users
+    cov = {(r["category"], r["topic"]): r for r in
+           plan_users.recommendation_coverage(spark, sf0001).collect()}
+    picks = plan_users.recommend_posts(spark, sf0001).collect()
+    pool = plan_users.topic_pool(spark, sf0001).collect()
+    for key, row in cov.items():
+        mine = [p for p in picks if (p["category"], p["topic"]) == key]
+        assert row["picks"] == len(mine)
+        assert row["users"] == len({p["user_name"] for p in mine})
+        assert row["shown_posts"] == len({p["id"] for p in mine}) <= row["pool_size"]
+        assert row["pool_size"] == sum(1 for p in pool if (p["category"], p["topic"]) == key)
+    assert sum(r["picks"] for r in cov.values()) == len(picks)
