@@ -26,7 +26,6 @@ from newsloom.functions import text as tf
 from newsloom.operators.lexicons import (INLINE_LIMIT, Lexicons, LexiconTooLarge,
                                          emoji_replacements, load_lexicons,
                                          parse_abbreviations)
-from newsloom.session import spread_for_cpu
 from newsloom.sources.tables import read_table
 
 EMOJI_INLINE_LIMIT = 20000
@@ -120,7 +119,6 @@ class TextCleaner:
     def clean(self, df: DataFrame, text_col: str, out: str = "tokens",
               key: str | None = None) -> DataFrame:
         """Adds ``out``: the cleaned tokens of ``text_col`` (raw text untouched)."""
-        df = spread_for_cpu(df)
         if self.lexicons is not None:
             lex = self.lexicons
             text = F.col(text_col)

@@ -14,7 +14,7 @@ from newsloom.operators.evaluation import class_ratios
 from newsloom.operators.features import split_sides
 from newsloom.operators.users import latest_history
 from newsloom.plans.text import labeled_tokens
-from newsloom.session import Workspace
+from newsloom.session import Workspace, spread_for_cpu
 from newsloom.sources.tables import read_table
 
 SERVED = clf.ClassifierSettings()
@@ -51,6 +51,9 @@ def train_category_classifier(spark: SparkSession, data_dir: str,
 def user_history_tokens(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """Users' recent submissions with their titles cleaned once."""
     history = latest_history(read_table(spark, data_dir, "user_submissions"), n)
+    # Materialised once: cleaning and scoring are CPU-heavy per row and run on
+    # every core, without recomputing the ranking shuffle.
+    history = spread_for_cpu(history.checkpoint(eager=True))
     keyed = history.withColumn("_row", F.concat_ws("\u0000", "user_name", "post_id"))
     cleaner = TextCleaner.from_tables(spark, data_dir)
     return cleaner.clean(keyed, "title", "tokens", key="_row").drop("_row")

@@ -15,7 +15,7 @@ from newsloom.functions import text as tf
 from newsloom.operators import features as feat
 from newsloom.operators.cleaning import TextCleaner, remove_stop_words
 from newsloom.operators.lexicons import parse_abbreviations
-from newsloom.session import Workspace
+from newsloom.session import Workspace, spread_for_cpu
 from newsloom.sources.tables import read_table
 
 LABELED_TOKENS = "labeled_tokens"
@@ -108,14 +108,14 @@ REMOVE_STOPWORDS_SQL = (
 
 def build_labeled_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaner = TextCleaner.from_tables(spark, data_dir)
-    labeled = _labeled(spark, data_dir).where(F.col("category").isNotNull())
+    labeled = spread_for_cpu(_labeled(spark, data_dir)).where(F.col("category").isNotNull())
     return cleaner.clean(labeled, "description", "tokens", key="tag_id") \
         .select("tag_id", "category", "tokens", "split")
 
 
 def build_catalogue_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaner = TextCleaner.from_tables(spark, data_dir)
-    posts = read_table(spark, data_dir, "posts")
+    posts = spread_for_cpu(read_table(spark, data_dir, "posts"))
     return cleaner.clean(posts, "descriptions", "tokens", key="id") \
         .select("id", "category", "tokens")
 

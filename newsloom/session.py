@@ -119,6 +119,8 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     ``df`` has fewer partitions than the cluster has cores it is
     redistributed round-robin, otherwise it is returned as is.  At scale,
     inputs already have far more splits than cores and nothing changes.
+    Meant for scans and checkpointed frames: counting the partitions of a
+    plan with shuffles would run those shuffles.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
