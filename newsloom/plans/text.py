@@ -63,6 +63,21 @@ def expand_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("tag_id", "text")
 
 
+_WORDS_SQL = ("list_filter(regexp_split_to_array({col}, '" + tf.WHITESPACE_CLASS
+              + "+'), lambda x: x <> '')")
+
+EXPANDED_ABBREVIATIONS_SQL = f"""
+WITH lex AS ({ABBREVIATION_LEXICON_SQL}),
+w AS (SELECT tag_id, unnest({_WORDS_SQL.replace("{col}", "description")}) AS word,
+             generate_subscripts({_WORDS_SQL.replace("{col}", "description")}, 1) AS pos
+      FROM labeled_news WHERE description IS NOT NULL),
+m AS (SELECT w.tag_id, string_agg(coalesce(lex.expansion, w.word), ' ' ORDER BY w.pos) AS text
+      FROM w LEFT JOIN lex ON lex.abbr = w.word GROUP BY w.tag_id)
+SELECT n.tag_id, CASE WHEN n.description IS NULL THEN NULL ELSE coalesce(m.text, '') END AS text
+FROM labeled_news n LEFT JOIN m ON m.tag_id = n.tag_id
+"""
+
+
 def replace_emoji(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled descriptions with emoticons and emoji replaced by their names."""
     cleaner = TextCleaner.from_tables(spark, data_dir)
@@ -70,6 +85,21 @@ def replace_emoji(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("tag_id", "text")
 
 
+EMOJI_REPLACED_SQL = f"""
+WITH RECURSIVE e AS (
+  SELECT row_number() OVER (ORDER BY entry_no) AS i, symbol,
+         array_to_string({_WORDS_SQL.replace("{col}", "regexp_replace(name, '[,:]', '', 'g')")}, '_')
+           AS replacement
+  FROM emoji_lexicon),
+r(tag_id, i, text) AS (
+  SELECT tag_id, 0, description FROM labeled_news
+  UNION ALL
+  SELECT r.tag_id, r.i + 1, replace(r.text, e.symbol, e.replacement)
+  FROM r JOIN e ON e.i = r.i + 1)
+SELECT tag_id, text FROM r WHERE i = (SELECT count(*) FROM e)
+"""
+
+
 def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled descriptions split into lower-case word tokens."""
     return _labeled(spark, data_dir).select(
