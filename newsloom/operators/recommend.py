@@ -8,17 +8,20 @@ Recommendation draws, per user, up to ``n`` distinct posts uniformly from
 the pool of their (category, topic).  Joining every user to every pool post
 would be users x posts on a handful of keys, so instead:
 
-1. each pool is put in a seeded random order and cut to ``pool_size`` posts
-   (a ranking window whose limit runs map-side, so a huge topic is never
-   sorted in one task);
+1. every post of each pool gets a position 1..m in a seeded random order.
+   A topic is cut into intervals of its random key, each about
+   ``bucket_rows`` posts; posts are numbered inside their interval and
+   shifted by the sizes of the intervals before it.  That gives the same
+   numbers as one sort of the whole topic, without sending a huge topic to
+   one task, and no post is left out of the pool;
 2. each user gets a seeded random offset into their pool and takes the
-   ``n`` posts from there on, wrapping around.
+   ``n`` positions from there on, wrapping around; a join on
+   (category, topic, position) fetches the posts.
 
 Over seeds, a uniformly random order read from any fixed positions is a
 uniformly random subset, so every user's draw is uniform without
-replacement; users of one topic share the pool's order within a run.  The
-pool table is at most ``pool_size`` rows per topic, so the final join is
-bounded by the number of topics, not by the catalogue.
+replacement; users of one topic share the pool's order within a run, but
+start at independent offsets, so a large pool spreads over its users.
 """
 
 from __future__ import annotations
@@ -29,7 +32,8 @@ from pyspark.sql import functions as F
 from newsloom.functions.sampling import seeded_uniform
 from newsloom.operators.users import dominant_by_count
 
-DEFAULT_POOL_SIZE = 1000
+# Target posts per numbering interval: bounds the rows one window task sorts.
+DEFAULT_BUCKET_ROWS = 1_000_000
 
 
 def user_interests(rows: DataFrame) -> DataFrame:
@@ -48,31 +52,53 @@ def user_interests(rows: DataFrame) -> DataFrame:
             .select("user_name", "category", "n_category", "topic", "n_topic"))
 
 
-def ranked_pools(pool: DataFrame, seed: int, pool_size: int = DEFAULT_POOL_SIZE) -> DataFrame:
-    """Each (category, topic) pool in seeded random order, cut to ``pool_size``.
+def pool_sizes(pool: DataFrame) -> DataFrame:
+    """``category, topic, m``: posts per pool (partial counts, one row per topic)."""
+    return pool.groupBy("category", "topic").agg(F.count(F.lit(1)).alias("m"))
 
-    Adds ``pos`` (1-based position) and ``m`` (the cut pool's size).
+
+def ranked_pools(pool: DataFrame, seed: int, sizes: DataFrame | None = None,
+                 bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Every post of each (category, topic) pool numbered in seeded random order.
+
+    The order is ``(u, id)`` with ``u = seeded_uniform(seed, id)``.  Adds
+    ``pos`` (1..m, no gaps, no post left out).  ``sizes`` and the interval
+    table are one row per topic and per interval, bounded by the topic count
+    plus pool size / ``bucket_rows``, so both are broadcast.
     """
-    order = Window.partitionBy("category", "topic").orderBy(
-        seeded_uniform(seed, F.col("id")), F.col("id"))
-    ranked = (pool.withColumn("pos", F.row_number().over(order))
-              .where(F.col("pos") <= pool_size))
-    sizes = ranked.groupBy("category", "topic").agg(F.count(F.lit(1)).alias("m"))
-    return ranked.join(sizes, ["category", "topic"])
+    if sizes is None:
+        sizes = pool_sizes(pool)
+    intervals = sizes.select(
+        "category", "topic",
+        F.greatest(F.lit(1), F.ceil(F.col("m") / F.lit(bucket_rows))).cast("int").alias("_nb"))
+    keyed = (pool.withColumn("_u", seeded_uniform(seed, F.col("id")))
+             .join(F.broadcast(intervals), ["category", "topic"])
+             .withColumn("_b", F.least(F.floor(F.col("_u") * F.col("_nb")).cast("int"),
+                                       F.col("_nb") - 1))
+             .drop("_nb"))
+    before = Window.partitionBy("category", "topic").orderBy("_b") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    starts = (keyed.groupBy("category", "topic", "_b").agg(F.count(F.lit(1)).alias("_c"))
+              .select("category", "topic", "_b",
+                      F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_start")))
+    inside = Window.partitionBy("category", "topic", "_b").orderBy("_u", "id")
+    return (keyed.withColumn("_r", F.row_number().over(inside))
+            .join(F.broadcast(starts), ["category", "topic", "_b"])
+            .withColumn("pos", (F.col("_start") + F.col("_r")).cast("int"))
+            .drop("_u", "_b", "_r", "_start"))
 
 
 def recommend(interests: DataFrame, pool: DataFrame, n: int = 5, seed: int = 11,
-              pool_size: int = DEFAULT_POOL_SIZE) -> DataFrame:
+              bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Up to ``n`` picks per user from the pool of their (category, topic).
 
     ``pool``: distinct posts with ``id, category, topic`` and display columns.
     Returns the pool columns plus ``user_name`` and ``rank`` (1..n).
     """
-    pools = ranked_pools(pool, seed, pool_size).checkpoint(eager=True)
-    sizes = pools.select("category", "topic", "m").distinct()
+    sizes = pool_sizes(pool).checkpoint(eager=True)
     users = (interests.where(F.col("topic").isNotNull())
              .select("user_name", "category", "topic")
-             .join(sizes, ["category", "topic"]))
+             .join(F.broadcast(sizes), ["category", "topic"]))
     offset = F.floor(seeded_uniform(seed, F.col("user_name"), salt=":user") * F.col("m"))
     picks = (users.withColumn("_off", offset)
              .select("user_name", "category", "topic", "m", "_off",
@@ -82,4 +108,5 @@ def recommend(interests: DataFrame, pool: DataFrame, n: int = 5, seed: int = 11,
                      (F.col("_j") + 1).cast("int").alias("rank"),
                      (F.pmod(F.col("_off") + F.col("_j"), F.col("m")) + 1).cast("int")
                      .alias("pos")))
-    return picks.join(pools.drop("m"), ["category", "topic", "pos"]).drop("pos")
+    pools = ranked_pools(pool, seed, sizes, bucket_rows)
+    return picks.join(pools, ["category", "topic", "pos"]).drop("pos")

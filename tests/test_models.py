@@ -224,6 +224,34 @@ def test_recommend_small_pool_and_distinct_picks(spark):
     assert "u3" not in by_user and "u4" not in by_user
 
 
+def test_pool_numbering_matches_one_sort_per_topic(spark):
+    from newsloom.functions.sampling import seeded_uniform
+    from pyspark.sql import Window
+    # topic sizes 1, 7 and 250; intervals of 4 posts force many per topic
+    rows = ([(1, "A", 0)] + [(100 + i, "A", 1) for i in range(7)]
+            + [(1000 + i, "B", 0) for i in range(250)])
+    pool = spark.createDataFrame(rows, "id long, category string, topic int")
+    got = {r["id"]: r["pos"] for r in
+           rec.ranked_pools(pool, seed=5, bucket_rows=4).select("id", "pos").collect()}
+    order = Window.partitionBy("category", "topic").orderBy(
+        seeded_uniform(5, F.col("id")), F.col("id"))
+    expected = {r["id"]: r["pos"] for r in
+                pool.withColumn("pos", F.row_number().over(order)).collect()}
+    assert got == expected
+    assert len(got) == len(rows)
+
+
+def test_recommend_reaches_every_post_of_a_large_pool(spark):
+    pool = spark.createDataFrame([(i, "A", 0) for i in range(3000)],
+                                 "id long, category string, topic int")
+    users = spark.createDataFrame([(f"u{i}", "A", 0) for i in range(2000)],
+                                  "user_name string, category string, topic int")
+    picks = rec.recommend(users, pool, n=5, seed=9, bucket_rows=256)
+    shown = {r["id"] for r in picks.select("id").distinct().collect()}
+    assert picks.count() == 10000
+    assert max(shown) >= 2000 and len(shown) > 2500
+
+
 def test_sample_is_uniform_over_seeds(spark):
     m, n, seeds = 10, 3, 1000
     df = spark.createDataFrame([(s, "A", i) for s in range(seeds) for i in range(m)],
