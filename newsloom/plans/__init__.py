@@ -37,6 +37,7 @@ JOBS = {
     "incremental_feed_ingest": ingest.incremental_feed_ingest,
     "advance_feed_cursors": ingest.advance_feed_cursors,
     "listing_ingest_audit": ingest.listing_ingest_audit,
+    "feed_freshness": ingest.feed_freshness,
     "stream_feed_ingest": ingest.stream_feed_ingest,
     "prediction_accuracy": evaluation.prediction_accuracy,
     "confusion_matrix": evaluation.confusion_matrix,
