@@ -101,3 +101,49 @@ def class_ratios(counts: DataFrame) -> DataFrame:
 
 RATIO_COLUMNS = ["recall", "specificity", "precision", "npv", "prevalence",
                  "detection_rate", "detection_prevalence", "balanced_accuracy"]
+
+
+def category_drift(corpus: DataFrame, predictions: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Per category, live predictions against the training corpus.
+
+    ``corpus``: labelled rows with ``category`` (null categories ignored).
+    ``predictions``: scored live posts with the predicted ``category`` and the
+    ``community`` they were submitted to.  ``feeds``: the registry, whose
+    ``feed -> category`` gives a live label to posts in tracked feeds.
+
+    Columns: ``corpus_rows``/``corpus_share``, ``predicted_posts``/
+    ``predicted_share``, ``share_gap`` (predicted minus corpus share),
+    ``tracked_posts`` (live posts in a tracked feed of the category) and
+    ``tracked_agreement`` (the share of those predicted as the category; null
+    when none).  A large gap or a low agreement means live posts have moved
+    away from the corpus the model learnt from.  All counts are partial
+    aggregates per category; only the per-category rows meet in the totals.
+    """
+    corpus_counts = (corpus.where(F.col("category").isNotNull())
+                     .groupBy("category").agg(F.count(F.lit(1)).alias("corpus_rows")))
+    predicted = predictions.groupBy("category").agg(
+        F.count(F.lit(1)).alias("predicted_posts"))
+    registry = feeds.select(F.col("feed").alias("community"),
+                            F.col("category").alias("_feed_category"))
+    tracked = (predictions.join(registry, "community")
+               .groupBy(F.col("_feed_category").alias("category"))
+               .agg(F.count(F.lit(1)).alias("tracked_posts"),
+                    F.count(F.when(F.col("category") == F.col("_feed_category"), 1))
+                    .alias("_agreeing")))
+    joined = (corpus_counts.join(predicted, "category", "full")
+              .join(tracked, "category", "full"))
+    zero = F.lit(0).cast("long")
+    corpus_rows = F.coalesce("corpus_rows", zero)
+    predicted_posts = F.coalesce("predicted_posts", zero)
+    everything = Window.partitionBy()
+    corpus_share = F.try_divide(corpus_rows.cast("double"),
+                                F.sum(corpus_rows).over(everything).cast("double"))
+    predicted_share = F.try_divide(predicted_posts.cast("double"),
+                                   F.sum(predicted_posts).over(everything).cast("double"))
+    return (joined.select(
+        "category", corpus_rows.alias("corpus_rows"), corpus_share.alias("corpus_share"),
+        predicted_posts.alias("predicted_posts"), predicted_share.alias("predicted_share"),
+        F.coalesce("tracked_posts", zero).alias("tracked_posts"),
+        F.try_divide(F.col("_agreeing").cast("double"),
+                     F.col("tracked_posts").cast("double")).alias("tracked_agreement"))
+        .withColumn("share_gap", F.col("predicted_share") - F.col("corpus_share")))

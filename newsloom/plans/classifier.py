@@ -10,7 +10,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, StructField
 from newsloom.operators import classifier as clf
 from newsloom.operators.cleaning import TextCleaner
 from newsloom.operators.corpus import label_index
-from newsloom.operators.evaluation import class_ratios
+from newsloom.operators.evaluation import category_drift, class_ratios
 from newsloom.operators.features import split_sides
 from newsloom.operators.users import latest_history
 from newsloom.plans.text import labeled_tokens
@@ -72,6 +72,14 @@ def predict_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_name", "post_id", "category", "label")
 
 
+def classifier_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, the served model's share of users' recent posts against
+    the labelled corpus share, and its agreement with tracked-feed categories."""
+    scored = predict_user_categories(spark, data_dir).select("community", "category")
+    return category_drift(read_table(spark, data_dir, "labeled_news"), scored,
+                          read_table(spark, data_dir, "feeds"))
+
+
 def _split(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     return split_sides(labeled_tokens(spark, data_dir), "tag_id", seed)
 

@@ -319,3 +319,33 @@ def test_recommendation_coverage_agrees_with_picks(spark, sf0001):
         assert row["shown_posts"] == len({p["id"] for p in mine}) <= row["pool_size"]
         assert row["pool_size"] == sum(1 for p in pool if (p["category"], p["topic"]) == key)
     assert sum(r["picks"] for r in cov.values()) == len(picks)
+
+
+def test_category_drift_against_python(spark):
+    from newsloom.operators.evaluation import category_drift
+    corpus_rows = [("A",)] * 6 + [("B",)] * 3 + [("C",)] + [(None,)] * 2
+    preds = ([("fa", "A")] * 4 + [("fa", "B")] * 2 + [("fb", "B")] * 3 + [("other", "A")]
+             + [(None, "D")] + [("fc", "A")])
+    feed_rows = [("fa", "A"), ("fb", "B"), ("fc", "E")]
+    corpus = spark.createDataFrame(corpus_rows, "category string")
+    predictions = spark.createDataFrame(preds, "community string, category string")
+    feeds = spark.createDataFrame(feed_rows, "feed string, category string")
+    got = {r["category"]: r.asDict() for r in category_drift(corpus, predictions, feeds).collect()}
+
+    feed_cat = dict(feed_rows)
+    labelled = [c for (c,) in corpus_rows if c is not None]
+    cats = set(labelled) | {c for _, c in preds} | {feed_cat[f] for f, _ in preds if f in feed_cat}
+    assert set(got) == cats
+    for c in cats:
+        row = got[c]
+        tracked = [p for f, p in preds if feed_cat.get(f) == c]
+        assert row["corpus_rows"] == labelled.count(c)
+        assert row["predicted_posts"] == sum(1 for _, p in preds if p == c)
+        assert abs(row["corpus_share"] - labelled.count(c) / len(labelled)) < 1e-12
+        assert abs(row["predicted_share"] - row["predicted_posts"] / len(preds)) < 1e-12
+        assert abs(row["share_gap"] - (row["predicted_share"] - row["corpus_share"])) < 1e-12
+        assert row["tracked_posts"] == len(tracked)
+        if tracked:
+            assert abs(row["tracked_agreement"] - tracked.count(c) / len(tracked)) < 1e-12
+        else:
+            assert row["tracked_agreement"] is None
