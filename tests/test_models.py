@@ -21,6 +21,7 @@ from newsloom.operators.catalogue import sample_per_group
 from newsloom.plans import classifier as plan_clf
 from newsloom.plans import corpus as plan_corpus
 from newsloom.plans import text as plan_text
+from newsloom.sources.tables import read_table
 
 
 def test_idf_example_and_agreement_with_ml(spark):
@@ -349,3 +350,16 @@ def test_category_drift_against_python(spark):
             assert abs(row["tracked_agreement"] - tracked.count(c) / len(tracked)) < 1e-12
         else:
             assert row["tracked_agreement"] is None
+
+
+def test_classifier_drift_laws(spark, sf0001):
+    drift = plan_clf.classifier_drift(spark, sf0001).collect()
+    scored = plan_clf.predict_categories(spark, sf0001).count()
+    labelled = (read_table(spark, sf0001, "labeled_news")
+                .where(F.col("category").isNotNull()).count())
+    assert sum(r["predicted_posts"] for r in drift) == scored
+    assert sum(r["corpus_rows"] for r in drift) == labelled
+    assert abs(sum(r["predicted_share"] for r in drift) - 1) < 1e-9
+    assert abs(sum(r["corpus_share"] for r in drift) - 1) < 1e-9
+    assert len({r["category"] for r in drift}) == len(drift)
+    assert all(r["tracked_agreement"] is None or 0 <= r["tracked_agreement"] <= 1 for r in drift)
