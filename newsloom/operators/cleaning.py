@@ -4,7 +4,9 @@ Steps, in order, each on the previous step's result:
 
 1. strip digit characters;
 2. expand whole-word abbreviations;
-3. replace emoticons and emoji by their names;
+3. replace emoticons and emoji by their names (anywhere in the text, as a
+   plain substring replace; with ``emoji_whole_words`` only where the symbol
+   is a whole word, so that ``:/`` leaves ``http://`` alone);
 4. tokenize into lower-case ASCII word tokens;
 5. map each token to its verb base form;
 6. drop English stop words (case-insensitive), keeping order and repeats.
@@ -19,7 +21,7 @@ regroup per row), which needs a unique row key.
 from __future__ import annotations
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions import text as tf
@@ -42,11 +44,12 @@ class TextCleaner:
     """Cleans a text column into tokens with the lexicons of one data set."""
 
     def __init__(self, abbreviations: DataFrame, emoji: DataFrame, verb_forms: DataFrame,
-                 inline_limit: int = INLINE_LIMIT):
+                 inline_limit: int = INLINE_LIMIT, emoji_whole_words: bool = False):
         self.abbreviations = abbreviations
         self.emoji = emoji
         self.verb_forms = verb_forms
         self.inline_limit = inline_limit
+        self.emoji_whole_words = emoji_whole_words
         self._lexicons: Lexicons | None = None
         self._inline: bool | None = None
 
@@ -94,9 +97,19 @@ class TextCleaner:
         words = df.select(key, F.posexplode(tf.split_words(F.col(text_col))).alias("_pos", "_w"))
         return self._regroup(df, words, table, key, text_col, out, joined=True)
 
+    def _emoji_step(self, text: Column, symbols: list[str], names: list[str]) -> Column:
+        if not self.emoji_whole_words:
+            return tf.replace_sequence(text, symbols, names)
+        # A word equal to a symbol takes the name of the symbol's first entry;
+        # words are rejoined with one space, as in abbreviation expansion.
+        first: dict[str, str] = {}
+        for symbol, name in zip(symbols, names):
+            first.setdefault(symbol, name)
+        return tf.replace_words(text, list(first), list(first.values()))
+
     def replace_emoji(self, df: DataFrame, text_col: str, out: str) -> DataFrame:
         symbols, names = self._emoji_pairs()
-        return df.withColumn(out, tf.replace_sequence(F.col(text_col), symbols, names))
+        return df.withColumn(out, self._emoji_step(F.col(text_col), symbols, names))
 
     def tokenize(self, df: DataFrame, text_col: str, out: str) -> DataFrame:
         return df.withColumn(out, tf.tokenize(F.col(text_col)))
@@ -124,7 +137,7 @@ class TextCleaner:
             text = F.col(text_col)
             text = tf.strip_digits(text)
             text = tf.replace_words(text, list(lex.abbr_keys), list(lex.abbr_values))
-            text = tf.replace_sequence(text, list(lex.emoji_symbols), list(lex.emoji_names))
+            text = self._emoji_step(text, list(lex.emoji_symbols), list(lex.emoji_names))
             tokens = tf.lemmatize(tf.tokenize(text), list(lex.verbs), lex.exception_map)
             staged = df.withColumn("_lemmas", tokens)
         else:

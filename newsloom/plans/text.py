@@ -78,9 +78,13 @@ FROM labeled_news n LEFT JOIN m ON m.tag_id = n.tag_id
 """
 
 
-def replace_emoji(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled descriptions with emoticons and emoji replaced by their names."""
-    cleaner = TextCleaner.from_tables(spark, data_dir)
+def replace_emoji(spark: SparkSession, data_dir: str, whole_words: bool = False) -> DataFrame:
+    """Labelled descriptions with emoticons and emoji replaced by their names.
+
+    By default a symbol is replaced wherever it occurs; ``whole_words`` limits
+    it to whole words, so emoticons inside links and other words stay.
+    """
+    cleaner = TextCleaner.from_tables(spark, data_dir, emoji_whole_words=whole_words)
     return cleaner.replace_emoji(_labeled(spark, data_dir), "description", "text") \
         .select("tag_id", "text")
 

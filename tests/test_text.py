@@ -122,3 +122,22 @@ def test_stop_words_list():
     words = tf.english_stop_words()
     assert len(words) == 181
     assert {"the", "before", "it", "s"} <= set(words)
+
+
+def test_emoji_whole_words_leaves_links_alone(spark):
+    abbr, emoji, verbs = _lexicons(spark)
+    rows = [(1, "see http://x.example :/ now"), (2, ":) :)) ok:)"), (3, None),
+            (4, "lift-off \U0001F680  \U0001F680!"), (5, "")]
+    df = spark.createDataFrame(rows, "id long, text string")
+    plain = {r["id"]: r["out"] for r in
+             TextCleaner(abbr, emoji, verbs).replace_emoji(df, "text", "out").collect()}
+    whole = {r["id"]: r["out"] for r in
+             TextCleaner(abbr, emoji, verbs, emoji_whole_words=True)
+             .replace_emoji(df, "text", "out").collect()}
+    # the default replaces inside the link, as a substring replace does
+    assert plain[1] == "see httpUnsure_doubtful/x.example Unsure_doubtful now"
+    assert whole[1] == "see http://x.example Unsure_doubtful now"
+    assert whole[2] == "Smile_glad Very_glad_grin ok:)"
+    assert whole[3] is None and plain[3] is None
+    assert whole[4] == "lift-off rocket_ship \U0001F680!"
+    assert whole[5] == ""
