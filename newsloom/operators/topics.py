@@ -145,11 +145,22 @@ def fit_models(tokens: DataFrame, vocab: DataFrame, topic_counts: dict[str, int]
 
 
 def score_by_category(rows: DataFrame, models: dict[str, TopicModel],
-                      keep: list[str], category_col: str = "category") -> DataFrame:
-    """Scores each row with its category's model; rows of other categories drop."""
+                      keep: list[str], category_col: str = "category",
+                      fallback: str | None = None) -> DataFrame:
+    """Scores each row with its category's model.
+
+    Rows of a category without a model drop, unless ``fallback`` names a
+    modelled category: then that model scores them and they keep their own
+    category.  Rows with a null category always drop.
+    """
+    if fallback is not None and fallback not in models:
+        raise ValueError(f"fallback category {fallback!r} has no topic model")
     parts = []
     for category, model in sorted(models.items()):
         subset = rows.where(F.col(category_col) == category)
+        if category == fallback:
+            subset = rows.where(F.col(category_col).isNotNull()
+                                & ~F.col(category_col).isin(list(models))).unionByName(subset)
         parts.append(model.score(subset).select(*keep, "mixture", "topic"))
     out = parts[0]
     for p in parts[1:]:

@@ -152,6 +152,24 @@ def test_topic_model_laws(spark):
     terms = models["Sports"].top_terms(3)
     for _topic, t, w in terms:
         assert len(set(t)) == len(t) and all(x > 0 for x in w) and w == sorted(w, reverse=True)
+    other = spark.createDataFrame([(200, "Games", ["goal", "match"]), (201, None, ["bank"])],
+                                  "id long, category string, tokens array<string>")
+    mixed = df.unionByName(other)
+    plain = {r["id"] for r in tp.score_by_category(mixed, models, ["id"]).collect()}
+    assert 200 not in plain and 201 not in plain
+    with_fallback = {r["id"]: (r["category"], r["topic"]) for r in
+                     tp.score_by_category(mixed, models, ["id", "category"],
+                                          fallback="Sports").collect()}
+    assert with_fallback[200] == ("Games", _sports_topic(models, spark, ["goal", "match"]))
+    assert 201 not in with_fallback
+    assert {i: t for i, (_, t) in with_fallback.items() if i != 200} == \
+        {i: t for i, (_, t) in scored.items()}
+
+
+def _sports_topic(models, spark, tokens):
+    one = spark.createDataFrame([(0, "Sports", tokens)],
+                                "id long, category string, tokens array<string>")
+    return tp.score_by_category(one, models, ["id"]).first()["topic"]
 
 
 def _py_coherence(docs, topics, window=110, eps=1e-12):
