@@ -16,7 +16,8 @@ would be users x posts on a handful of keys, so instead:
    one task, and no post is left out of the pool;
 2. each user gets a seeded random offset into their pool and takes the
    ``n`` positions from there on, wrapping around; a join on
-   (category, topic, position) fetches the posts.
+   (category, topic, position) finds the picked ids, and only then do the
+   posts' display columns join in, so the wide rows cross one shuffle.
 
 Over seeds, a uniformly random order read from any fixed positions is a
 uniformly random subset, so every user's draw is uniform without
@@ -95,7 +96,11 @@ def recommend(interests: DataFrame, pool: DataFrame, n: int = 5, seed: int = 11,
     ``pool``: distinct posts with ``id, category, topic`` and display columns.
     Returns the pool columns plus ``user_name`` and ``rank`` (1..n).
     """
-    sizes = pool_sizes(pool).checkpoint(eager=True)
+    # The narrow pool keys are materialised once: sizes, interval counts and
+    # numbering all read them instead of rebuilding the pool three times.
+    keys = ["id", "category", "topic"]
+    pool_keys = pool.select(*keys).checkpoint(eager=True)
+    sizes = pool_sizes(pool_keys).checkpoint(eager=True)
     users = (interests.where(F.col("topic").isNotNull())
              .select("user_name", "category", "topic")
              .join(F.broadcast(sizes), ["category", "topic"]))
@@ -108,5 +113,8 @@ def recommend(interests: DataFrame, pool: DataFrame, n: int = 5, seed: int = 11,
                      (F.col("_j") + 1).cast("int").alias("rank"),
                      (F.pmod(F.col("_off") + F.col("_j"), F.col("m")) + 1).cast("int")
                      .alias("pos")))
-    pools = ranked_pools(pool, seed, sizes, bucket_rows)
-    return picks.join(pools, ["category", "topic", "pos"]).drop("pos")
+    # Only the narrow keys are numbered and matched; the display columns join
+    # back once, for the picked posts only.
+    numbered = ranked_pools(pool_keys, seed, sizes, bucket_rows)
+    chosen = picks.join(numbered, ["category", "topic", "pos"]).drop("pos")
+    return chosen.join(pool, keys)
