@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsloom.functions.sampling import seeded_uniform_sql
 from newsloom.operators import catalogue as cat
 from newsloom.session import Workspace
 from newsloom.sources.tables import read_table
 
 DEFAULT_SAMPLE_SEED = 7
+DEFAULT_SAMPLE_SIZE = 5
 
 
 def validate_catalogue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +89,18 @@ SELECT NULL, true, CAST(coalesce(sum(n_rows), 0) AS BIGINT),
 """
 
 
-def sample_posts_per_category(spark: SparkSession, data_dir: str, n: int = 5,
+def sample_posts_per_category(spark: SparkSession, data_dir: str, n: int = DEFAULT_SAMPLE_SIZE,
                               seed: int = DEFAULT_SAMPLE_SEED) -> DataFrame:
     """A seeded uniform draw of up to ``n`` distinct posts per category."""
     deduped = cat.dedupe_posts(read_table(spark, data_dir, "posts"))
     return (cat.sample_per_group(deduped, "category", "id", n, seed)
             .select("category", "rank", "id"))
+
+
+SAMPLED_POSTS_SQL = f"""
+WITH d AS ({DEDUPED_CATALOGUE_SQL}),
+r AS (SELECT category, CAST(row_number() OVER (PARTITION BY category
+             ORDER BY {seeded_uniform_sql(DEFAULT_SAMPLE_SEED, 'id')}, id) AS INTEGER) AS rank, id
+      FROM d)
+SELECT category, rank, id FROM r WHERE rank <= {DEFAULT_SAMPLE_SIZE}
+"""
