@@ -131,10 +131,15 @@ def lemmatize(tokens: Column, verbs: list[str], exceptions: dict[str, list[str]]
         listed = F.try_element_at(exc_map, t) if exc_map is not None else F.lit(None)
         others = F.coalesce(listed, suffix_candidates(t))
         cands = F.concat(F.array(t), others)
-        known = F.filter(cands, lambda c: F.coalesce(F.try_element_at(verb_set, c), F.lit(False)))
-        shortest = F.aggregate(known, F.get(known, 0),
-                               lambda acc, c: F.when(F.length(c) < F.length(acc), c).otherwise(acc))
-        return F.when(F.size(known) > 0, shortest).otherwise(t)
+
+        # One pass: keep the shortest known candidate so far (strictly
+        # shorter replaces it, so ties stay with the earliest).
+        def step(best: Column, c: Column) -> Column:
+            known = F.coalesce(F.try_element_at(verb_set, c), F.lit(False))
+            shorter = best.isNull() | (F.length(c) < F.length(best))
+            return F.when(known & shorter, c).otherwise(best)
+
+        return F.coalesce(F.aggregate(cands, F.lit(None).cast("string"), step), t)
 
     return F.transform(tokens, one)
 
