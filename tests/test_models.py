@@ -7,6 +7,8 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import functions as F
@@ -381,3 +383,21 @@ def test_classifier_drift_laws(spark, sf0001):
     assert abs(sum(r["corpus_share"] for r in drift) - 1) < 1e-9
     assert len({r["category"] for r in drift}) == len(drift)
     assert all(r["tracked_agreement"] is None or 0 <= r["tracked_agreement"] <= 1 for r in drift)
+
+
+@settings(max_examples=6, deadline=None)
+@given(sizes=st.lists(st.integers(min_value=1, max_value=60), min_size=1, max_size=4),
+       bucket_rows=st.integers(min_value=1, max_value=70),
+       seed=st.integers(min_value=0, max_value=10_000))
+def test_pool_numbering_property(spark, sizes, bucket_rows, seed):
+    from newsloom.functions.sampling import seeded_uniform
+    from pyspark.sql import Window
+    rows = [(t * 1000 + i, "A", t) for t, m in enumerate(sizes) for i in range(m)]
+    pool = spark.createDataFrame(rows, "id long, category string, topic int")
+    got = {r["id"]: r["pos"] for r in
+           rec.ranked_pools(pool, seed, bucket_rows=bucket_rows).select("id", "pos").collect()}
+    order = Window.partitionBy("category", "topic").orderBy(
+        seeded_uniform(seed, F.col("id")), F.col("id"))
+    expected = {r["id"]: r["pos"] for r in
+                pool.withColumn("pos", F.row_number().over(order)).collect()}
+    assert got == expected
