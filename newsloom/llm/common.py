@@ -128,3 +128,17 @@ def connected_components(scratch: Scratch, edges: DataFrame) -> DataFrame:
     return (current.select(F.col("a").alias("id"), F.col("b").alias("component"))
             .union(current.select(F.col("b").alias("id"), F.col("b").alias("component")))
             .distinct())
+
+
+class Remembered(dict):
+    """A function's results by argument, emptied whenever ``limit`` of them are held."""
+
+    def __init__(self, function, limit: int = 250_000):
+        super().__init__()
+        self.function, self.limit = function, limit
+
+    def __missing__(self, key):
+        if len(self) >= self.limit:
+            self.clear()
+        value = self[key] = self.function(key)
+        return value
