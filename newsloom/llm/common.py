@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import xxhash
@@ -130,15 +132,37 @@ def connected_components(scratch: Scratch, edges: DataFrame) -> DataFrame:
             .distinct())
 
 
-class Remembered(dict):
-    """A function's results by argument, emptied whenever ``limit`` of them are held."""
+# A space before a visible character always starts a new pre-token of byte-level BPE.
+_BEFORE_WORD = re.compile(r" (?=\S)")
 
-    def __init__(self, function, limit: int = 250_000):
-        super().__init__()
-        self.function, self.limit = function, limit
 
-    def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[key] = self.function(key)
-        return value
+class TextCoder:
+    """Encodes texts word by word, each new word once.
+
+    ``encode_new`` takes many strings at once and returns their ids as bytes.
+    Up to ``limit`` short words are remembered between calls.
+    """
+
+    def __init__(self, encode_new, limit: int = 600_000):
+        self.encode_new, self.limit = encode_new, limit
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        at = 0
+        while at < len(texts):
+            words, chars = [], 0
+            while at < len(texts) and chars < 4_000_000:
+                words.append(_BEFORE_WORD.split(texts[at] or ""))
+                chars += len(texts[at] or "")
+                at += 1
+            if len(self.known) > self.limit:
+                self.known.clear()
+            firsts = [w.pop(0) for w in words]
+            new = list(set().union(*words) - self.known.keys())
+            coded = self.encode_new(firsts + [" " + w for w in new])
+            self.known.update(zip(new, coded[len(firsts):]))
+            for first, rest in zip(coded, words):
+                yield first + b"".join(map(self.known.__getitem__, rest))
+            for word in new:
+                if len(word) > 60:
+                    del self.known[word]

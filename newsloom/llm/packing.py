@@ -24,19 +24,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from newsloom.llm.common import Remembered, Scratch
+from newsloom.llm.common import Scratch
 from newsloom.sources.tables import read_table
 
 CAPACITY = 2048
 TOKENIZER_FILE = "byte_bpe_50k.json"
 NUMBERED_ROWS = 10_000
-BEFORE_WORD = regex.compile(r" (?=\S)")
 BYTE_LEVEL_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                     r"|\s+(?!\S)|\s+")
 
@@ -165,7 +163,7 @@ def pack(pieces: DataFrame, scratch: Scratch, capacity: int = CAPACITY) -> DataF
 
 
 def text_encoder(tokenizer_json: str):
-    """A function from text to the ids (unsigned 32-bit) that the tokenizer file gives.
+    """A function from texts to the ids that the tokenizer file gives, as unsigned 32-bit bytes.
 
     Where the file is plain byte-level BPE with ids in merge order, merging by
     id gives the same ids several times faster, so that is used.
@@ -181,7 +179,8 @@ def text_encoder(tokenizer_json: str):
     if not plain:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.encode_special_tokens = True
-        return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return lambda texts: (np.array(tokenizer.encode(t or "", add_special_tokens=False).ids,
+                                       np.uint32).tobytes() for t in texts)
     # Byte-level files write bytes that have no visible form as letters from 256 on.
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in visible]
@@ -190,17 +189,7 @@ def text_encoder(tokenizer_json: str):
              [*(t for t in vocab if len(t) == 1), *joined]}
     coder = tiktoken.Encoding("file", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def stretch(text: str) -> bytes:
-        return np.array(coder.encode_ordinary(text), np.uint32).tobytes()
-
-    known = Remembered(stretch)
-
-    def encode(text: str) -> np.ndarray:
-        first, *rest = BEFORE_WORD.split(text)
-        return np.frombuffer(stretch(first) + b"".join(
-            [known[w] if len(w) < 60 else stretch(w) for w in map(" ".__add__, rest)]), np.uint32)
-
-    return encode
+    return lambda texts: (np.array(coder.encode_ordinary(t or ""), np.uint32).tobytes() for t in texts)
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -213,14 +202,14 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY,
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = text_encoder(shared.value)
-        end = np.array([end_id], np.uint32)
+        end = end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.concatenate([encode(text) if text else end[:0], end])
-                first = (len(ids) - 1) % capacity + 1
-                bounds = [0, *range(first, len(ids) + 1, capacity)]
-                rows += [(doc_id, k, a, b - a, zlib.crc32(ids[a:b].tobytes()))
+            for doc_id, ids in zip(batch["doc_id"], encode(batch["text"].tolist())):
+                ids += end
+                n = len(ids) // 4
+                bounds = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
+                rows += [(doc_id, k, a, b - a, zlib.crc32(ids[4 * a:4 * b]))
                          for k, (a, b) in enumerate(zip(bounds, bounds[1:]))]
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
             yield out.astype({"doc_id": "Int64"})
