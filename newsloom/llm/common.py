@@ -60,19 +60,26 @@ def utf8(text: str | None) -> bytes:
     return text.encode("utf-8", "surrogatepass") if text else b""
 
 
-class WordHashes(dict):
-    """64-bit hashes of words (bytes), remembered up to ``limit`` words."""
+class Remembered(dict):
+    """A function's results by argument, emptied whenever ``limit`` of them are held."""
 
-    def __init__(self, limit: int = 300_000):
+    def __init__(self, function, limit: int = 300_000):
         super().__init__()
-        self.limit = limit
+        self.function, self.limit = function, limit
 
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, key):
         if len(self) >= self.limit:
             self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = self[key] = self.function(key)
         return value
 
+
+class WordHashes(Remembered):
+    """64-bit hashes of words (bytes)."""
+
+    def __init__(self):
+        super().__init__(xxhash.xxh3_64_intdigest)
+
     def of(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
