@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.llm.common import WordHashes, utf8, window_hashes
@@ -30,7 +30,7 @@ BANDS = ((256, 1.05, 3.0), (1024, 1.2, 3.5), (4096, 1.3, 4.5), (16384, 1.4, 6.0)
 SPACES = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 
-RESULT = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+RESULT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
           "n_repeat_words long, ratio double, bad_chunks double, base_failed boolean, kept boolean")
 
 
@@ -52,14 +52,14 @@ def repeated_words(words: np.ndarray) -> int:
     return int(np.count_nonzero(np.cumsum(edges)))
 
 
-def judge(docs: DataFrame, bands=BANDS) -> DataFrame:
-    """Counts, compression ratios and verdict for every row of ``docs`` (``doc_id, text``).
+def quality(text: Column, bands=BANDS) -> Column:
+    """Counts, compression ratios and verdict of a text column, as one struct.
 
     ``base_failed``: fewer than 10 words, or over 20 % of the words in repeated
     5-word windows.  ``kept`` also asks that the document, and three quarters of
     its full chunks, lie in their bands.  A null text is empty and fails.
     """
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hashes, packer = WordHashes(), zstandard.ZstdCompressor(level=3)
 
         def ratio(data: bytes) -> float:
@@ -67,8 +67,8 @@ def judge(docs: DataFrame, bands=BANDS) -> DataFrame:
 
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                data = utf8(text)
+            for value in batch:
+                data = utf8(value)
                 words = data.split()
                 lines = [x for x in data.split(b"\n") if x.strip(SPACES)]
                 repeats = repeated_words(hashes.of(words))
@@ -76,17 +76,21 @@ def judge(docs: DataFrame, bands=BANDS) -> DataFrame:
                 whole = ratio(data)
                 chunks = [data[i:i + CHUNK_BYTES] for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
                 bad = sum(not in_band(len(c), ratio(c), bands) for c in chunks) / max(1, len(chunks))
-                rows.append((doc_id, len(words),
-                             len(text or "") - len(data) + len(data.translate(None, SPACES)),
+                rows.append((len(words), len(value or "") - len(data) + len(data.translate(None, SPACES)),
                              len(data) - len(data.translate(None, SYMBOLS)),
                              len(lines) - len(set(lines)), repeats, whole, bad, failed,
                              not failed and in_band(len(data), whole, bands) and bad <= MAX_BAD_CHUNKS))
-            out = pd.DataFrame(rows, columns=[c.split()[0] for c in RESULT.split(", ")])
-            yield out.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in RESULT.split(", ")])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(measure, RESULT)
+    return F.pandas_udf(measure, RESULT)(text)
+
+
+def keep_acceptable(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` is kept."""
+    return docs.where(quality(F.col("text"))["kept"])
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of every stored document."""
-    return judge(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select(F.col("doc_id").cast("long"), quality(F.col("text")).alias("q")).select("doc_id", "q.*")

@@ -62,10 +62,10 @@ def _sketcher(trees: int):
         words = WordHashes()
         for batch in batches:
             rows = []
-            for key, text in zip(batch["id"], batch["text"]):
+            for key, text, text_hash in zip(batch["id"], batch["text"], batch["text_hash"]):
                 s = shingle_set(text, words)
                 if not len(s):
-                    rows.append((key, 0, None, None, None))
+                    rows.append((key, text_hash, 0, None, None, None))
                     continue
                 roots = np.array([(s * a).min() ^ a for a in odd64])
                 low = s.astype(np.uint32)
@@ -73,9 +73,9 @@ def _sketcher(trees: int):
                 for i in range(0, len(low), 2048):
                     part = low[None, i:i + 2048] * odd32[:, None] + add32[:, None]
                     np.minimum(mins, part.min(axis=1), out=mins)
-                rows.append((key, len(s), xxhash.xxh3_128_digest(s.tobytes()),
+                rows.append((key, text_hash, len(s), xxhash.xxh3_128_digest(s.tobytes()),
                              roots.view(np.int64), mins.astype(np.uint16).tobytes()))
-            out = pd.DataFrame(rows, columns=["id", "n_shingles", "digest", "roots", "sketch"])
+            out = pd.DataFrame(rows, columns=["id", "text_hash", "n_shingles", "digest", "roots", "sketch"])
             out["id"] = out["id"].astype("Int64")
             yield out
 
@@ -198,7 +198,7 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, similarity: float = SIMIL
     """Each row's group of near duplicates.
 
     ``docs``: ``doc_id`` (integer) and ``text``; other columns are ignored.
-    Returns, per row, ``doc_id, n_shingles, component_id, kept``; the
+    Returns, per row, ``doc_id, n_shingles, component_id, kept, text_hash``; the
     component is the smallest id that links reach, and its document is kept.
     Null and empty texts have no shingles and link with nothing.  Rows that
     repeat an id each get a row.  A row without an id takes the component of
@@ -206,9 +206,9 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, similarity: float = SIMIL
     """
     percent = round(100 * similarity)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    known = scratch.store(texts.mapInPandas(
+    known = scratch.store(texts.withColumn("text_hash", F.xxhash64("text")).mapInPandas(
         _sketcher(trees),
-        "id long, n_shingles long, digest binary, roots array<long>, sketch binary"))
+        "id long, text_hash long, n_shingles long, digest binary, roots array<long>, sketch binary"))
     full = known.where("n_shingles > 0")
     classes = scratch.store(full.groupBy("digest").agg(F.min("id").alias("rep")))
     reps = scratch.store(full.join(classes.select(F.col("rep").alias("id"), "digest"),
@@ -271,10 +271,20 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, similarity: float = SIMIL
     alone = known.where("n_shingles = 0").withColumn("component_id", F.col("id"))
     columns = [F.col("id").alias("doc_id"), "n_shingles", "component_id",
                F.coalesce(F.col("id") == F.col("component_id"), F.col("component_id").isNull())
-               .alias("kept")]
+               .alias("kept"), "text_hash"]
     return linked.select(*columns).union(alone.select(*columns))
 
 
+def drop_near_duplicates(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, and equal rows once."""
+    groups = scratch.store(near_duplicates(docs, scratch))
+    gone = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    rest = docs.join(broadcast_if_small(gone), F.col("doc_id").eqNullSafe(F.col("_id"))
+                     & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+    repeated = groups.where("kept").groupBy("doc_id", "text_hash").count().where("count > 1")
+    return rest if repeated.isEmpty() else rest.dropDuplicates(["doc_id", "text"])
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the stored documents: five words, similarity 0.75."""
     return near_duplicates(read_table(spark, data_dir, "documents"),

@@ -38,21 +38,29 @@ def matches(text: str, pattern: str) -> Column:
     """``start, end, value, before, after`` of each match: offsets in characters, and the text between.
 
     Splitting by the pattern gives what lies between matches, so offsets are
-    running sums of lengths.
+    running sums of widths.  They are taken in stretches of 64 matches, as
+    appending to one long array would copy it each time.
     """
     quoted = pattern.replace("\\", "\\\\").replace("'", "\\'")
-    return F.expr(f"""transform(array(named_struct(
-            'gaps', split({text}, '{quoted}'), 'hits', regexp_extract_all({text}, '{quoted}', 0))), v ->
-        aggregate(if(size(v.hits) > 0, sequence(0, size(v.hits) - 1), cast(array() as array<int>)),
-            named_struct('at', 0, 'out', cast(array() as array<struct<start:int,end:int,value:string,
-                                                                     before:string,after:string>>)),
-            (s, i) -> named_struct(
-                'at', s.at + length(v.gaps[i]) + length(v.hits[i]),
-                'out', array_append(s.out, named_struct(
-                    'start', s.at + length(v.gaps[i]),
-                    'end', s.at + length(v.gaps[i]) + length(v.hits[i]), 'value', v.hits[i],
+    empty = "cast(array() as array<struct<start:int,end:int,value:string,before:string,after:string>>)"
+    return F.expr(f"""
+        transform(array(named_struct('gaps', split({text}, '{quoted}'),
+                                     'hits', regexp_extract_all({text}, '{quoted}', 0))), v ->
+        if(size(v.hits) = 0, {empty},
+        transform(array(transform(v.hits, (h, i) -> length(v.gaps[i]) + length(h))), w ->
+        flatten(transform(
+            aggregate(sequence(0, (size(w) - 1) div 64),
+                named_struct('at', 0, 'out', cast(array() as array<int>)),
+                (s, c) -> named_struct(
+                    'at', s.at + aggregate(slice(w, int(c * 64 + 1), 64), 0, (a, x) -> a + x),
+                    'out', array_append(s.out, s.at)),
+                s -> s.out),
+            (first, c) -> aggregate(sequence(c * 64, least(c * 64 + 63, size(w) - 1)),
+                named_struct('at', first, 'out', {empty}),
+                (s, i) -> named_struct('at', s.at + w[i], 'out', array_append(s.out, named_struct(
+                    'start', s.at + length(v.gaps[i]), 'end', s.at + w[i], 'value', v.hits[i],
                     'before', right(v.gaps[i], 80), 'after', left(v.gaps[i + 1], 80)))),
-            s -> s.out))[0]""")
+                s -> s.out))))[0]))[0]""")
 
 
 def known_formats(text: str) -> Column:
