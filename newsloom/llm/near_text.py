@@ -35,7 +35,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 TREES = 12
 COORDINATES = 128
-NODE_ROWS = 512
+NODE_ROWS = 4096
 MAX_DEPTH = 12
 # Sketches must agree this far below the limit for a pair to be dropped unseen:
 # four standard deviations of the estimate from 128 coordinates.
