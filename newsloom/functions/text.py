@@ -8,11 +8,7 @@ were collected after a size check and are inlined as literals; see
 
 from __future__ import annotations
 
-import functools
-import glob
-import os
 import sys
-import zipfile
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -144,19 +140,22 @@ def lemmatize(tokens: Column, verbs: list[str], exceptions: dict[str, list[str]]
     return F.transform(tokens, one)
 
 
-@functools.lru_cache(maxsize=None)
-def english_stop_words() -> tuple[str, ...]:
-    """The English stop-word list Spark ships with ``StopWordsRemover``.
+# The English stop words of Spark's StopWordsRemover.
+ENGLISH_STOP_WORDS = """
+i me my myself we our ours ourselves you your yours yourself yourselves he him his himself
+she her hers herself it its itself they them their theirs themselves what which who whom
+this that these those am is are was were be been being have has had having do does did doing
+a an the and but if or because as until while of at by for with about against between into
+through during before after above below to from up down in out on off over under again
+further then once here there when where why how all any both each few more most other some
+such no nor not only own same so than too very s t can will just don should now i'll you'll
+he'll she'll we'll they'll i'd you'd he'd she'd we'd they'd i'm you're he's she's it's we're
+they're i've we've you've they've isn't aren't wasn't weren't haven't hasn't hadn't don't
+doesn't didn't won't wouldn't shan't shouldn't mustn't can't couldn't cannot could here's
+how's let's ought that's there's what's when's where's who's why's would
+"""
 
-    Read from the MLlib jar, so it is available without a running JVM.
-    """
-    import pyspark
-    jars = glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar"))
-    for jar in jars:
-        with zipfile.ZipFile(jar) as z:
-            name = "org/apache/spark/ml/feature/stopwords/english.txt"
-            if name in z.namelist():
-                words = z.read(name).decode("utf-8").split("\n")
-                return tuple(w for w in (x.strip() for x in words) if w)
-    from pyspark.ml.feature import StopWordsRemover
-    return tuple(StopWordsRemover.loadDefaultStopWords("english"))
+
+def english_stop_words() -> tuple[str, ...]:
+    """The English stop words, in the order Spark lists them."""
+    return tuple(ENGLISH_STOP_WORDS.split())

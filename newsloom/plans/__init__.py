@@ -46,6 +46,7 @@ JOBS = {
     "dominant_topic": evaluation.dominant_topic,
     "train_category_classifier": classifier.train_category_classifier,
     "predict_categories": classifier.predict_categories,
+    "classify_texts": classifier.classify_texts,
     "classifier_drift": classifier.classifier_drift,
     "evaluate_classifier_holdout": classifier.evaluate_classifier_holdout,
     "classifier_grid_search": classifier.classifier_grid_search,

@@ -48,9 +48,11 @@ def train_category_classifier(spark: SparkSession, data_dir: str,
         .select("category", "label", "n")
 
 
-def user_history_tokens(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    """Users' recent submissions with their titles cleaned once."""
-    history = latest_history(read_table(spark, data_dir, "user_submissions"), n)
+def user_history_tokens(spark: SparkSession, data_dir: str, n: int = 100,
+                        history: DataFrame | None = None) -> DataFrame:
+    """Users' recent submissions (or the given ``history`` rows) with their titles cleaned once."""
+    if history is None:
+        history = latest_history(read_table(spark, data_dir, "user_submissions"), n)
     # Materialised once: cleaning and scoring are CPU-heavy per row and run on
     # every core, without recomputing the ranking shuffle.
     history = spread_for_cpu(history.checkpoint(eager=True))
@@ -60,10 +62,37 @@ def user_history_tokens(spark: SparkSession, data_dir: str, n: int = 100) -> Dat
 
 
 def predict_user_categories(spark: SparkSession, data_dir: str,
-                            settings: clf.ClassifierSettings = SERVED) -> DataFrame:
+                            settings: clf.ClassifierSettings = SERVED,
+                            history: DataFrame | None = None) -> DataFrame:
     """History rows with tokens plus the predicted ``category`` and ``label``."""
     model = served_classifier(spark, data_dir, settings)
-    return model.predict(user_history_tokens(spark, data_dir))
+    return model.predict(user_history_tokens(spark, data_dir, history=history))
+
+
+def classify(spark: SparkSession, data_dir: str, texts: DataFrame | list[str],
+             settings: clf.ClassifierSettings = SERVED) -> DataFrame:
+    """``id, text, category`` for a caller's texts: a table with ``id`` and ``text``, or sentences.
+
+    Uses the saved classifier, fitting it only if there is none.  A null or
+    empty text has no tokens and still gets a category.
+    """
+    if isinstance(texts, list):
+        texts = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string")
+    # Equal texts are cleaned and scored once, and ids may repeat.
+    keyed = texts.select("id", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("_key"))
+    distinct = spread_for_cpu(keyed.groupBy("_key").agg(F.any_value(F.coalesce("text", F.lit(""))).alias("_text"))
+                              .checkpoint(eager=True))
+    tokens = TextCleaner.from_tables(spark, data_dir).clean(distinct, "_text", "tokens", key="_key")
+    scored = served_classifier(spark, data_dir, settings).predict(tokens).select("_key", "category")
+    return keyed.join(scored, "_key").select("id", "text", "category")
+
+
+def classify_texts(spark: SparkSession, data_dir: str, num_features: int = SERVED.num_features,
+                   min_doc_freq: int = SERVED.min_doc_freq) -> DataFrame:
+    """Every catalogue title classified by the saved model, whatever category it is stored under."""
+    posts = read_table(spark, data_dir, "posts").select("id", F.col("descriptions").alias("text"))
+    return classify(spark, data_dir, posts,
+                    clf.ClassifierSettings(num_features=num_features, min_doc_freq=min_doc_freq))
 
 
 def predict_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,34 +140,36 @@ REMOVE_STOPWORDS_SQL = (
 )
 
 
-def build_labeled_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labeled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_for_cpu(_labeled(spark, data_dir)).where(F.col("category").isNotNull())
+
+
+def build_labeled_tokens(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     cleaner = TextCleaner.from_tables(spark, data_dir)
-    labeled = spread_for_cpu(_labeled(spark, data_dir)).where(F.col("category").isNotNull())
-    return cleaner.clean(labeled, "description", "tokens", key="tag_id") \
+    rows = _labeled_rows(spark, data_dir) if rows is None else rows
+    return cleaner.clean(rows, "description", "tokens", key="tag_id") \
         .select("tag_id", "category", "tokens", "split")
 
 
-def build_catalogue_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_catalogue_tokens(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     cleaner = TextCleaner.from_tables(spark, data_dir)
-    posts = spread_for_cpu(read_table(spark, data_dir, "posts"))
-    return cleaner.clean(posts, "descriptions", "tokens", key="id") \
+    rows = spread_for_cpu(read_table(spark, data_dir, "posts")) if rows is None else rows
+    return cleaner.clean(rows, "descriptions", "tokens", key="id") \
         .select("id", "category", "tokens")
 
 
 def labeled_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored cleaned labelled corpus, built and stored on first use."""
-    ws = Workspace(spark, data_dir)
-    if ws.exists(LABELED_TOKENS):
-        return ws.read(LABELED_TOKENS)
-    return ws.write(build_labeled_tokens(spark, data_dir), LABELED_TOKENS)
+    """The stored cleaned labelled corpus; rows added since it was stored are cleaned now."""
+    return Workspace(spark, data_dir).extended(
+        LABELED_TOKENS, _labeled_rows(spark, data_dir), ["tag_id"],
+        lambda rows: build_labeled_tokens(spark, data_dir, rows))
 
 
 def catalogue_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored cleaned catalogue titles, built and stored on first use."""
-    ws = Workspace(spark, data_dir)
-    if ws.exists(CATALOGUE_TOKENS):
-        return ws.read(CATALOGUE_TOKENS)
-    return ws.write(build_catalogue_tokens(spark, data_dir), CATALOGUE_TOKENS)
+    """The stored cleaned catalogue titles; posts added since they were stored are cleaned now."""
+    return Workspace(spark, data_dir).extended(
+        CATALOGUE_TOKENS, spread_for_cpu(read_table(spark, data_dir, "posts")), ["id"],
+        lambda rows: build_catalogue_tokens(spark, data_dir, rows))
 
 
 def clean_labeled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,17 @@ class Workspace:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+        """True when table ``name`` was written to its end."""
+        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
+
+    def extended(self, name: str, source: DataFrame, keys: list[str], build) -> DataFrame:
+        """Table ``name``, after adding ``build(rows)`` for the ``source`` rows whose keys it lacks."""
+        if not self.exists(name):
+            return self.write(build(source), name)
+        missing = source.join(self.read(name).select(*keys), keys, "left_anti").checkpoint(eager=True)
+        if missing.isEmpty():
+            return self.read(name)
+        return self.write(build(missing), name, mode="append")
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite",
               partition_by: list[str] | None = None) -> DataFrame:

@@ -54,14 +54,14 @@ def jdbc_append(df: DataFrame, url: str, table: str, **options: str) -> None:
 
 
 def _limit_breaks(df: DataFrame, text_col: str) -> DataFrame:
-    limits = {"category": LABELED_LIMITS["category"], text_col: LABELED_LIMITS["description"]}
-    parts = []
-    for col_name, limit in limits.items():
-        reason = "category_too_long" if col_name == "category" else "description_too_long"
-        parts.append(df.where(F.char_length(col_name) > limit)
-                     .select("tag_id", "split", F.lit(reason).alias("reason"),
-                             F.char_length(col_name).alias("length")))
-    return parts[0].unionByName(parts[1])
+    """One row for each record over a limit, with the first limit it breaks."""
+    category, text = F.char_length("category"), F.char_length(text_col)
+    long_category = category > LABELED_LIMITS["category"]
+    reason = F.when(long_category, "category_too_long") \
+        .when(text > LABELED_LIMITS["description"], "description_too_long")
+    return (df.select("tag_id", "split", reason.alias("reason"),
+                      F.when(long_category, category).otherwise(text).alias("length"))
+            .where("reason is not null"))
 
 
 def land_labeled(spark: SparkSession, files: dict[str, DataFrame], table_path: str,

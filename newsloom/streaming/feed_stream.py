@@ -43,7 +43,6 @@ class FeedStreamSink:
         self.posts = f"{self.root}/posts"
         self.cursors = f"{self.root}/cursor_log"
         self.quarantine = f"{self.root}/quarantine"
-        self.appended = f"{self.root}/appended"
         self.checkpoint = f"{self.root}/_checkpoint"
 
     def seed(self, spark: SparkSession, posts: DataFrame, cursor_log: DataFrame) -> None:
@@ -72,8 +71,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, feeds: DataFrame,
     cursors = ing.current_cursors(feeds, log)
     elements = lst.flatten(batch, keep=["fetched_at"])
     plan = ing.RunPlan(elements, feeds, cursors, stored, stream=True)
-    fresh = _append_new(spark, plan.new_posts, sink.posts, ["category", "post_id"])
-    _append_new(spark, fresh, sink.appended, ["category", "post_id"])
+    _append_new(spark, plan.new_posts, sink.posts, ["category", "post_id"])
     marks = plan.cursor_update().checkpoint(eager=True)
     next_run = (log.agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("m")).first()["m"]) + 1
     (marks.select(F.lit(next_run).cast("bigint").alias("run_id"), "feed", "last_time",
@@ -122,6 +120,7 @@ def run_feed_stream(spark: SparkSession, landing_path: str, feeds: DataFrame,
     query = start_feed_stream(spark, landing_path, feeds, sink,
                               max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
-    if not path_exists(spark, sink.appended):
-        return spark.createDataFrame([], posts.select(*ing.POST_COLUMNS).schema)
-    return spark.read.parquet(sink.appended).select(*ing.POST_COLUMNS)
+    # Appended posts have ids above all seeded ones.  Read from the one table that
+    # holds them, the result doesn't depend on where an earlier run was stopped.
+    seeded = posts.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    return spark.read.parquet(sink.posts).where(F.col("id") > seeded).select(*ing.POST_COLUMNS)
