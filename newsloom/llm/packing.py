@@ -153,8 +153,8 @@ def pack(pieces: DataFrame, scratch: Scratch, capacity: int = CAPACITY) -> DataF
     numbered = (keyed.withColumn("_n", F.row_number().over(inside) - 1).join(starts, ["length", "_part"])
                 .withColumn("_n", F.col("_n") + F.col("_start")))
     places = pieces.sparkSession.createDataFrame(
-        pd.DataFrame(_places(plan_fillings(counted, capacity)),
-                     columns=["length", "_low", "_high", "_base", "_each", "_at"], dtype="int64"))
+        _places(plan_fillings(counted, capacity)),
+        "length long, _low long, _high long, _base long, _each long, _at long")
     # A few entries for each length at most, whatever the corpus size.
     return (numbered.join(F.broadcast(places), "length").where("_n >= _low and _n < _high")
             .select(*pieces.columns,
