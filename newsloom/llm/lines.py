@@ -150,8 +150,9 @@ def drop_repeated_lines(docs: DataFrame, scratch: Scratch, min_chars: int = MIN_
     again = scratch.store(
         seen.join(broadcast_if_small(repeated), "line")
         .where("struct(doc_id, body, pos) <> kept")
-        .groupBy("doc_id", "body").agg(F.collect_set("pos").alias("_lines"),
-                                       F.sum("chars").alias("_chars")))
+        .groupBy("doc_id", "body").agg(F.collect_set(F.struct("pos", "chars")).alias("_lines"))
+        .select("doc_id", "body", F.col("_lines.pos").alias("_lines"),
+                F.expr("aggregate(_lines.chars, 0L, (total, n) -> total + n)").alias("_chars")))
     few = again.agg(F.coalesce(F.sum(F.size("_lines")), F.lit(0))).first()[0] <= 1_000_000
     again = again.withColumnsRenamed({"doc_id": "_doc", "body": "_body"})
     joined = docs.join(F.broadcast(again) if few else again,

@@ -90,6 +90,14 @@ def test_repeated_lines_go_and_copies_stay_whole(spark, odd_docs):
     assert lines.drop_repeated_lines(odd_docs, Scratch(spark, "test")).count() == len(ODD)
 
 
+def test_a_row_given_twice_loses_the_same_lines(spark):
+    shared = "a line that two of the documents share"
+    own = "this line stands in one document and in no other one at all"
+    rows = [(1, f"the first document begins here\n{shared}"), (2, f"{shared}\n{own}"), (2, f"{shared}\n{own}")]
+    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), Scratch(spark, "test"))
+    assert [r.text for r in found.where("doc_id = 2").collect()] == [own, own]
+
+
 def test_url_rules_and_trust(spark):
     link = "<a href='http://{}/x'>x</a>"
     pages = [(1, "http://good.com/a", link.format("friend.org")), (2, "https://WWW.Example.com/en/1?q", None),
