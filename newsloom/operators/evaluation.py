@@ -147,3 +147,45 @@ def category_drift(corpus: DataFrame, predictions: DataFrame, feeds: DataFrame)
         F.try_divide(F.col("_agreeing").cast("double"),
                      F.col("tracked_posts").cast("double")).alias("tracked_agreement"))
         .withColumn("share_gap", F.col("predicted_share") - F.col("corpus_share")))
+
+
+def drift_by_version(scores: DataFrame, history: DataFrame, feeds: DataFrame,
+                     corpus: DataFrame) -> DataFrame:
+    """Per model version and category, stored predictions on live posts against the corpus.
+
+    ``scores``: ``score_id, post_id, model_version, predicted, scored_at``; only
+    the latest scoring of a post by a version counts.  ``history``: the posts
+    to look at, with ``post_id`` and ``community``.  A post in a tracked feed
+    also has that feed's category, which the prediction should match.
+
+    Scorings meet their posts once and are counted by category before the
+    shuffle; everything after that is a few rows per version.
+    """
+    latest = (scores.groupBy("post_id", "model_version")
+              .agg(F.max_by("predicted", F.struct("scored_at", "score_id")).alias("predicted"))
+              .where("predicted is not null"))
+    registry = feeds.select(F.col("feed").alias("community"), F.col("category").alias("_tracked"))
+    posts = (history.join(registry, "community", "left")
+             .groupBy("post_id").agg(F.collect_set("_tracked").alias("_tracked")))
+    counts = (latest.join(posts, "post_id").select("model_version", F.expr("""inline(concat(
+        array(named_struct('category', predicted, 'n', 1L, 'n_tracked', 0L, 'n_agree', 0L)),
+        transform(_tracked, c -> named_struct('category', c, 'n', 0L, 'n_tracked', 1L,
+                                              'n_agree', if(c = predicted, 1L, 0L)))))"""))
+        .groupBy("model_version", "category")
+        .agg(*[F.sum(c).alias(c) for c in ("n", "n_tracked", "n_agree")]))
+    labelled = corpus.where("category is not null").groupBy("category").agg(
+        F.count(F.lit(1)).alias("_rows"))
+    labelled = labelled.select("category", (F.col("_rows") / F.sum("_rows").over(Window.partitionBy()))
+                               .alias("corpus_share"))
+    # Every version also reports the corpus categories that it never predicts.
+    unseen = (counts.select("model_version").distinct().crossJoin(labelled.select("category"))
+              .select("*", *[F.lit(0).cast("long").alias(c) for c in ("n", "n_tracked", "n_agree")]))
+    version = Window.partitionBy("model_version")
+    return (counts.union(unseen).groupBy("model_version", "category")
+            .agg(*[F.sum(c).alias(c) for c in ("n", "n_tracked", "n_agree")])
+            .join(labelled, "category", "left").where("n > 0 or corpus_share is not null")
+            .withColumn("share", F.col("n") / F.sum("n").over(version))
+            .withColumn("corpus_share", F.coalesce("corpus_share", F.lit(0.0)))
+            .select("model_version", "category", "n", "share", "corpus_share",
+                    (F.col("share") - F.col("corpus_share")).alias("gap"), "n_tracked", "n_agree",
+                    F.try_divide("n_agree", "n_tracked").alias("agreement")))

@@ -48,6 +48,7 @@ JOBS = {
     "predict_categories": classifier.predict_categories,
     "classify_texts": classifier.classify_texts,
     "classifier_drift": classifier.classifier_drift,
+    "classifier_drift_by_version": users.classifier_drift_by_version,
     "evaluate_classifier_holdout": classifier.evaluate_classifier_holdout,
     "classifier_grid_search": classifier.classifier_grid_search,
     "min_doc_freq_sweep": classifier.min_doc_freq_sweep,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from newsloom.operators import recommend as rec
 from newsloom.operators.catalogue import dedupe_posts
+from newsloom.operators.evaluation import drift_by_version
 from newsloom.operators.users import dominant_by_count, latest_history, tracked_category_counts
 from newsloom.plans.pages import page_images
 from newsloom.plans.topics import (scored_catalogue, served_topic_models, topic_top_terms,
@@ -154,3 +155,39 @@ def recommendation_coverage(spark: SparkSession, data_dir: str, n: int = 5,
         F.coalesce("shown_posts", zero).alias("shown_posts"),
         F.try_divide(F.col("shown_posts").cast("double"), F.col("pool_size").cast("double"))
         .alias("shown_share"))
+
+
+def classifier_drift_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each stored model version's predictions on recent posts lie from the corpus."""
+    return drift_by_version(read_table(spark, data_dir, "submission_scores"), _history(spark, data_dir),
+                            read_table(spark, data_dir, "feeds"), read_table(spark, data_dir, "labeled_news"))
+
+
+DRIFT_BY_VERSION_SQL = f"""
+WITH h AS ({USER_HISTORY_SQL}),
+latest AS (
+  SELECT post_id, model_version, predicted FROM submission_scores
+  WHERE post_id IN (SELECT post_id FROM h)
+  QUALIFY row_number() OVER (PARTITION BY post_id, model_version
+                             ORDER BY scored_at DESC, score_id DESC) = 1),
+s AS (SELECT * FROM latest WHERE predicted IS NOT NULL),
+tracked AS (SELECT DISTINCT h.post_id, f.category FROM h JOIN feeds f ON f.feed = h.community),
+l AS (SELECT category, count(*) AS n FROM labeled_news WHERE category IS NOT NULL GROUP BY category),
+keys AS (SELECT DISTINCT model_version, l.category FROM s, l
+         UNION SELECT model_version, predicted FROM s),
+counted AS (
+  SELECT k.model_version, k.category,
+         (SELECT count(*) FROM s WHERE s.model_version = k.model_version AND s.predicted = k.category) AS n,
+         (SELECT count(*) FROM s WHERE s.model_version = k.model_version) AS total,
+         coalesce((SELECT any_value(l.n) FROM l WHERE l.category = k.category), 0)
+           / (SELECT sum(n) FROM l) AS corpus_share,
+         (SELECT count(*) FROM s JOIN tracked t USING (post_id)
+          WHERE s.model_version = k.model_version AND t.category = k.category) AS n_tracked,
+         (SELECT count(*) FROM s JOIN tracked t USING (post_id)
+          WHERE s.model_version = k.model_version AND t.category = k.category
+            AND s.predicted = k.category) AS n_agree
+  FROM keys k)
+SELECT model_version, category, n, n / total AS share, corpus_share, n / total - corpus_share AS gap,
+       n_tracked, n_agree, CASE WHEN n_tracked > 0 THEN n_agree / n_tracked END AS agreement
+FROM counted
+"""

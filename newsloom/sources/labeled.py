@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from newsloom.operators.corpus import LABELED_LIMITS
-from newsloom.session import path_exists
+from newsloom.session import ensure_checkpoint_dir, path_exists
 
 # The landed CSV layout: a header row, then category and description.
 LABELED_CSV_SCHEMA = StructType([
     StructField("category", StringType(), True),
     StructField("description", StringType(), True),
 ])
+# What an unquoted empty field is read as, so that a quoted one stays an empty text.
+_UNQUOTED_EMPTY = "\x01null\x01"
+
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType = LABELED_CSV_SCHEMA,
              **options: str) -> DataFrame:
@@ -94,3 +97,26 @@ def land_labeled(spark: SparkSession, files: dict[str, DataFrame], table_path: s
     else:
         good.write.mode("overwrite").parquet(table_path)
     return good
+
+
+def land_csv_files(spark: SparkSession, files: dict[str, str], table_path: str,
+                   reject_path: str) -> DataFrame:
+    """Land CSV files in the labelled table; returns the rows added.
+
+    ``files`` maps a split name to a file or a folder of files, with a header,
+    ``category`` and ``description``.  An unquoted empty field is null, a
+    quoted one an empty text.  Every record gets a new ``tag_id`` above those
+    in the table, so repeated records are all kept.  A quoted field may hold
+    line breaks, so one file is read by one task; large corpora should come as
+    folders of many files.
+    """
+    ensure_checkpoint_dir(spark)
+    last = spark.read.parquet(table_path).agg(F.max("tag_id")).first()[0] if path_exists(spark, table_path) else None
+    landed = None
+    for split, path in files.items():
+        part = csv_scan(spark, path, nullValue=_UNQUOTED_EMPTY, lineSep="\n").withColumn("split", F.lit(split))
+        landed = part if landed is None else landed.union(part)
+    # Stored before use: the ids must not change when a lost task runs again.
+    landed = landed.withColumn("tag_id", F.monotonically_increasing_id() + F.lit((last or 0) + 1)) \
+        .checkpoint(eager=True)
+    return land_labeled(spark, {s: landed.where(F.col("split") == s) for s in files}, table_path, reject_path)

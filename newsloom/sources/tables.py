@@ -24,6 +24,7 @@ TABLE_COLUMNS = {
               "category"],
     "user_submissions": ["user_name", "post_id", "community", "title", "created_utc",
                          "is_self"],
+    "submission_scores": ["score_id", "post_id", "model_version", "predicted", "scored_at"],
     "source_pages": ["url", "fetched_at", "http_status", "content_type", "html"],
     "embeddings": ["vec_id", "embedding", "label"],
 }

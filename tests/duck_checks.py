@@ -10,7 +10,7 @@ import pandas as pd
 
 PROJECT_TABLES = ["feeds", "cursor_log", "abbreviations", "emoji_lexicon", "verb_forms",
                   "labeled_news", "prediction_log", "feed_listings", "posts",
-                  "user_submissions", "source_pages", "embeddings"]
+                  "user_submissions", "submission_scores", "source_pages", "embeddings"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
