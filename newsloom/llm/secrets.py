@@ -5,7 +5,8 @@ in every way that applies: percent escapes, Unicode escapes and character
 references, base64 runs, and compressed data inside them.  What comes out joins
 the worklist unless it was seen before, so the search ends at a fixpoint and
 encodings that lead back to themselves don't loop.  Each layer remembers which
-stretch of the original text every character came from.
+stretch of the original text every character came from, and each place where
+an encoded secret stands is reported.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.llm.common import Remembered
 from newsloom.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex")
@@ -86,40 +88,63 @@ def _unfold(text: str, starts: np.ndarray, ends: np.ndarray, pattern: re.Pattern
             np.concatenate([*highs, ends[at:]]))
 
 
+def _escapes(text: str) -> Iterator[tuple]:
+    """``pattern, decode`` of the escapes that stand in ``text``."""
+    if "%" in text and PERCENT.search(text):
+        yield PERCENT, lambda m: bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "replace")
+    if ("\\u" in text or "\\x" in text or "&#" in text) and ESCAPED.search(text):
+        yield ESCAPED, _escape
+
+
+def _encoded(text: str) -> Iterator[tuple[int, int, str]]:
+    """``start, end, inner`` of each base64 run in ``text`` that holds a text."""
+    for m in BASE64.finditer(text):
+        run = m[0].rstrip("=").translate({45: 43, 95: 47})
+        if len(run) % 4 != 1:
+            inner = _readable(base64.b64decode(run + "=" * (-len(run) % 4)))
+            if inner:
+                yield *m.span(), inner
+
+
+def _inside(text: str) -> dict[str, int]:
+    """The kinds of secrets in ``text`` and in all that it encodes, with the layers above each."""
+    found, seen, layers = {}, {text}, [(text, 0)]
+    while layers:
+        text, depth = layers.pop()
+        for kind, _, _ in scan(text):
+            found[kind] = min(depth, found.get(kind, depth))
+        for inner in [*(pattern.sub(decode, text) for pattern, decode in _escapes(text)),
+                      *(inner for _, _, inner in _encoded(text))]:
+            if inner and inner not in seen:
+                seen.add(inner)
+                layers.append((inner, depth + 1))
+    return found
+
+
 def find(text: str | None) -> list[tuple[str, int, int, int]]:
     """``kind, start, end, layer`` of every secret; layer 0 is the open text."""
     if not text:
         return []
     found = {span: 0 for span in scan(text)}
+    # All that a base64 run encodes has the span of the run, so equal runs are searched once.
+    inside = Remembered(_inside)
     seen, layers = {text}, [(text, None, None, 0)]
     while layers:
         text, starts, ends, depth = layers.pop()
-        further = []
-        escapes = [(PERCENT, lambda m: bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "replace"))] \
-            if "%" in text else []
-        if "\\u" in text or "\\x" in text or "&#" in text:
-            escapes.append((ESCAPED, _escape))
-        for pattern, decode in escapes:
-            if pattern.search(text):
-                if starts is None:
-                    starts = np.arange(len(text))
-                    ends = starts + 1
-                further.append(_unfold(text, starts, ends, pattern, decode))
-        for m in BASE64.finditer(text):
-            run = m[0].rstrip("=").translate({45: 43, 95: 47})
-            if len(run) % 4 == 1:
-                continue
-            inner = _readable(base64.b64decode(run + "=" * (-len(run) % 4)))
-            if inner:
-                a, b = m.span() if starts is None else (starts[m.start()], ends[m.end() - 1])
-                further.append((inner, np.full(len(inner), a), np.full(len(inner), b)))
-        for inner, lows, highs in further:
-            if inner in seen or not inner:
-                continue
-            seen.add(inner)
-            layers.append((inner, lows, highs, depth + 1))
-            for kind, a, b in scan(inner):
-                found.setdefault((kind, int(lows[a]), int(highs[b - 1])), depth + 1)
+        for a, b, inner in _encoded(text):
+            span = (a, b) if starts is None else (int(starts[a]), int(ends[b - 1]))
+            for kind, below in inside[inner].items():
+                found.setdefault((kind, *span), depth + 1 + below)
+        for pattern, decode in _escapes(text):
+            if starts is None:
+                starts = np.arange(len(text))
+                ends = starts + 1
+            inner, lows, highs = _unfold(text, starts, ends, pattern, decode)
+            if inner and inner not in seen:
+                seen.add(inner)
+                layers.append((inner, lows, highs, depth + 1))
+                for kind, a, b in scan(inner):
+                    found.setdefault((kind, int(lows[a]), int(highs[b - 1])), depth + 1)
     return sorted(((*span, layer) for span, layer in found.items()),
                   key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 

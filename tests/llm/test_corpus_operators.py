@@ -178,6 +178,14 @@ def test_secrets_under_layers():
     assert secrets.find(None) == secrets.find("") == secrets.find("%25" * 50) == []
 
 
+def test_an_encoded_secret_is_found_wherever_it_stands():
+    import base64
+    run = base64.b64encode(b"password = hunter2222").decode()  # made up
+    text = f"first {run} then {run} and caf%C3%A9 {run}"
+    places = [i for i in range(len(text)) if text.startswith(run, i)]
+    assert [(k, a, b) for k, a, b, _ in secrets.find(text)] == [("assign", i, i + len(run)) for i in places]
+
+
 def test_byte_pairs_equal_the_library_and_round_trip():
     ranks = byte_pairs.read_ranks()
     known = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
