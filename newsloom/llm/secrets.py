@@ -2,7 +2,7 @@
 
 A worklist starts with the text itself.  Each layer is scanned, then unwrapped
 in every way that applies: percent escapes, Unicode escapes and character
-references, base64 runs, and compressed data inside them.  What comes out joins
+references, base64 runs (also wrapped over lines), and compressed data inside them.  What comes out joins
 the worklist unless it was seen before, so the search ends at a fixpoint and
 encodings that lead back to themselves don't loop.  Each layer remembers which
 stretch of the original text every character came from, and each place where
@@ -34,6 +34,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPED = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+# A run that goes on over the next lines, which hold nothing else.
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]++={0,2}+(?=[ \t]*(?:\r?\n|\Z)))+")
+LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 # Most bytes that one compressed run may unfold to: a bomb must not end a worker.
 MAX_UNFOLDED = 16_000_000
 
@@ -96,14 +99,38 @@ def _escapes(text: str) -> Iterator[tuple]:
         yield ESCAPED, _escape
 
 
+def _decoded(run: str) -> str | None:
+    """The text that a base64 run without line breaks holds."""
+    run = run.rstrip("=").translate({45: 43, 95: 47})
+    return _readable(base64.b64decode(run + "=" * (-len(run) % 4))) if len(run) % 4 != 1 else None
+
+
+def _blocks(text: str) -> Iterator[tuple[int, int, str]]:
+    """``start, end, inner`` of each base64 block: lines of one width, and a last one of at most that."""
+    for m in WRAPPED.finditer(text):
+        lines = [x.span() for x in LINE.finditer(text, *m.span())]
+        first = 0
+        while first < len(lines) - 1:
+            width, last = lines[first][1] - lines[first][0], first + 1
+            while last < len(lines) and lines[last][1] - lines[last][0] == width and text[lines[last - 1][1] - 1] != "=":
+                last += 1
+            shorter = last < len(lines) and lines[last][1] - lines[last][0] < width and text[lines[last - 1][1] - 1] != "="
+            # A shorter line may also be a word that follows the block.
+            for end in (last + 1, last) if shorter else (last,):
+                inner = _decoded("".join(text[a:b] for a, b in lines[first:end])) if end - first > 1 else None
+                if inner:
+                    yield lines[first][0], lines[end - 1][1], inner
+                    break
+            first = last
+
+
 def _encoded(text: str) -> Iterator[tuple[int, int, str]]:
-    """``start, end, inner`` of each base64 run in ``text`` that holds a text."""
+    """``start, end, inner`` of each base64 run or block in ``text`` that holds a text."""
     for m in BASE64.finditer(text):
-        run = m[0].rstrip("=").translate({45: 43, 95: 47})
-        if len(run) % 4 != 1:
-            inner = _readable(base64.b64decode(run + "=" * (-len(run) % 4)))
-            if inner:
-                yield *m.span(), inner
+        inner = _decoded(m[0])
+        if inner:
+            yield *m.span(), inner
+    yield from _blocks(text)
 
 
 def _inside(text: str) -> dict[str, int]:

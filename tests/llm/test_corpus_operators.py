@@ -186,6 +186,24 @@ def test_an_encoded_secret_is_found_wherever_it_stands():
     assert [(k, a, b) for k, a, b, _ in secrets.find(text)] == [("assign", i, i + len(run)) for i in places]
 
 
+@pytest.mark.parametrize("width", [64, 76])
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\n    "])
+def test_secrets_in_wrapped_base64(width, end):
+    import base64
+    import gzip
+    rng = random.Random(5)
+    noise = " ".join(str(rng.random()) for _ in range(40))
+    secret = "password = hunter2222"  # made up
+    plain = "a" * (width * 3 // 4 - 12) + " " + secret + " and so on" * 9
+    for data in (plain.encode(), gzip.compress(f"{noise} {secret} {noise}".encode())):
+        for data in (data, data[:len(data) // (width * 3 // 4) * (width * 3 // 4)] if data[:1] == b"a" else data):
+            run = base64.b64encode(data).decode()
+            block = end.join(run[i:i + width] for i in range(0, len(run), width))
+            for after in ("", "\n-----END FILE-----", "\nRegards\nSomebody else"):
+                text = f"-----BEGIN FILE-----{end}{block}{after}"
+                assert block in {text[a:b] for kind, a, b, _ in secrets.find(text) if kind == "assign"}
+
+
 def test_byte_pairs_equal_the_library_and_round_trip():
     ranks = byte_pairs.read_ranks()
     known = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
