@@ -13,17 +13,19 @@ from __future__ import annotations
 
 import base64
 import bz2
+import codecs
 import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm.common import Remembered
+from newsloom.llm.common import Remembered, utf8
 from newsloom.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex")
@@ -37,8 +39,11 @@ BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 # A run that goes on over the next lines, which hold nothing else.
 WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]++={0,2}+(?=[ \t]*(?:\r?\n|\Z)))+")
 LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
-# Most bytes that one compressed run may unfold to: a bomb must not end a worker.
-MAX_UNFOLDED = 16_000_000
+# Large layers are read in pieces of this many bytes, so that a bomb doesn't end a worker.
+# Pieces overlap by OVERLAP characters, or by the encoded run at their end, up to LONGEST_RUN.
+PIECE = 4_000_000
+OVERLAP = 4096
+LONGEST_RUN = 64_000_000
 
 RESULT = "doc_id long, found array<struct<kind string, start int, end int, layer int>>"
 
@@ -58,19 +63,68 @@ def scan(text: str) -> Iterator[tuple[str, int, int]]:
         yield "hex", *m.span()
 
 
-def _readable(data: bytes) -> str | None:
-    """The text that ``data`` holds, directly or compressed."""
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """``data`` in pieces, decompressed if it is compressed."""
+    if data[:4] == b"\x28\xb5\x2f\xfd":
+        reader = zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True)
+        yield from iter(lambda: reader.read(PIECE), b"")
+    elif data[:3] == b"BZh":
+        while data[:3] == b"BZh":
+            stream = bz2.BZ2Decompressor()
+            while (piece := stream.decompress(data, PIECE)) or not (stream.eof or stream.needs_input):
+                yield piece
+                data = b""
+                if stream.eof:
+                    break
+            data = stream.unused_data if stream.eof else b""
+    elif data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+        plain = data if data[:1] == b"\x78" else b""
+        while data:
+            stream = zlib.decompressobj(47)
+            while data and not stream.eof:
+                try:
+                    piece = stream.decompress(data, PIECE)
+                except zlib.error:
+                    # A text can begin with the same letter as compressed data.
+                    yield plain
+                    return
+                plain = b""
+                yield piece
+                data = stream.unconsumed_tail
+            data = stream.unused_data if stream.unused_data[:2] == b"\x1f\x8b" else b""
+    else:
+        yield data
+
+
+def _unfinished(text: str) -> int:
+    """Where the piece after ``text`` has to begin, so that it has whole what the end of ``text`` cuts."""
+    begin = len(text) - OVERLAP
+    for pattern in (BASE64, WRAPPED):
+        begin = min(begin, next((m.start() for m in pattern.finditer(text) if m.end() > begin), begin))
+    return begin if len(text) - begin <= LONGEST_RUN else len(text) - OVERLAP
+
+
+def _texts(run: str) -> Iterator[str]:
+    """The text that a base64 run without line breaks holds, directly or compressed, in overlapping pieces."""
+    run = run.rstrip("=").translate({45: 43, 95: 47})
+    if len(run) % 4 == 1:
+        return
+    decoder, text, size = codecs.getincrementaldecoder("utf-8")(), "", PIECE
     try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            data = zlib.decompressobj(47).decompress(data, MAX_UNFOLDED)
-        elif data[:4] == b"\x28\xb5\x2f\xfd":
-            data = zstandard.ZstdDecompressor().decompressobj().decompress(data)[:MAX_UNFOLDED]
-        elif data[:3] == b"BZh":
-            data = bz2.BZ2Decompressor().decompress(data, MAX_UNFOLDED)
-        text = data.decode("utf-8")
-    except (ValueError, zlib.error, zstandard.ZstdError, OSError, EOFError):
-        return None
-    return text if text and "\0" not in text else None
+        for piece in _unpacked(base64.b64decode(run + "=" * (-len(run) % 4))):
+            new = decoder.decode(piece)
+            if "\0" in new:
+                return
+            text += new
+            if len(text) > size:
+                yield text
+                text = text[_unfinished(text):]
+                size = max(PIECE, 2 * len(text))
+        decoder.decode(b"", True)
+    except (ValueError, zstandard.ZstdError, OSError, EOFError):
+        return
+    if text:
+        yield text
 
 
 def _escape(match: re.Match) -> str:
@@ -99,14 +153,8 @@ def _escapes(text: str) -> Iterator[tuple]:
         yield ESCAPED, _escape
 
 
-def _decoded(run: str) -> str | None:
-    """The text that a base64 run without line breaks holds."""
-    run = run.rstrip("=").translate({45: 43, 95: 47})
-    return _readable(base64.b64decode(run + "=" * (-len(run) % 4))) if len(run) % 4 != 1 else None
-
-
 def _blocks(text: str) -> Iterator[tuple[int, int, str]]:
-    """``start, end, inner`` of each base64 block: lines of one width, and a last one of at most that."""
+    """``start, end, run`` of each base64 block: lines of one width, and a last one of at most that."""
     for m in WRAPPED.finditer(text):
         lines = [x.span() for x in LINE.finditer(text, *m.span())]
         first = 0
@@ -117,34 +165,38 @@ def _blocks(text: str) -> Iterator[tuple[int, int, str]]:
             shorter = last < len(lines) and lines[last][1] - lines[last][0] < width and text[lines[last - 1][1] - 1] != "="
             # A shorter line may also be a word that follows the block.
             for end in (last + 1, last) if shorter else (last,):
-                inner = _decoded("".join(text[a:b] for a, b in lines[first:end])) if end - first > 1 else None
-                if inner:
-                    yield lines[first][0], lines[end - 1][1], inner
+                run = "".join(text[a:b] for a, b in lines[first:end])
+                if end - first > 1 and next(_texts(run), None):
+                    yield lines[first][0], lines[end - 1][1], run
                     break
             first = last
 
 
 def _encoded(text: str) -> Iterator[tuple[int, int, str]]:
-    """``start, end, inner`` of each base64 run or block in ``text`` that holds a text."""
+    """``start, end, run`` of each base64 run or block in ``text`` that holds a text."""
     for m in BASE64.finditer(text):
-        inner = _decoded(m[0])
-        if inner:
-            yield *m.span(), inner
+        if next(_texts(m[0]), None):
+            yield *m.span(), m[0]
     yield from _blocks(text)
 
 
-def _inside(text: str) -> dict[str, int]:
-    """The kinds of secrets in ``text`` and in all that it encodes, with the layers above each."""
-    found, seen, layers = {}, {text}, [(text, 0)]
+def _inside(run: str) -> dict[str, int]:
+    """The kinds of secrets in all that a base64 run encodes, with the layers above each."""
+    found, seen, layers = {}, set(), [(_texts(run), 0)]
     while layers:
-        text, depth = layers.pop()
+        texts, depth = layers[-1]
+        text = next(texts, None)
+        if text is None:
+            layers.pop()
+            continue
+        mark = xxhash.xxh3_128_digest(utf8(text))
+        if mark in seen:
+            continue
+        seen.add(mark)
         for kind, _, _ in scan(text):
             found[kind] = min(depth, found.get(kind, depth))
-        for inner in [*(pattern.sub(decode, text) for pattern, decode in _escapes(text)),
-                      *(inner for _, _, inner in _encoded(text))]:
-            if inner and inner not in seen:
-                seen.add(inner)
-                layers.append((inner, depth + 1))
+        layers += [(iter([pattern.sub(decode, text)]), depth + 1) for pattern, decode in _escapes(text)]
+        layers += [(_texts(inner), depth + 1) for _, _, inner in _encoded(text)]
     return found
 
 
@@ -158,9 +210,9 @@ def find(text: str | None) -> list[tuple[str, int, int, int]]:
     seen, layers = {text}, [(text, None, None, 0)]
     while layers:
         text, starts, ends, depth = layers.pop()
-        for a, b, inner in _encoded(text):
+        for a, b, run in _encoded(text):
             span = (a, b) if starts is None else (int(starts[a]), int(ends[b - 1]))
-            for kind, below in inside[inner].items():
+            for kind, below in inside[run].items():
                 found.setdefault((kind, *span), depth + 1 + below)
         for pattern, decode in _escapes(text):
             if starts is None:

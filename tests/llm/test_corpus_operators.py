@@ -204,6 +204,23 @@ def test_secrets_in_wrapped_base64(width, end):
                 assert block in {text[a:b] for kind, a, b, _ in secrets.find(text) if kind == "assign"}
 
 
+@pytest.mark.parametrize("pack", ["gzip", "bz2", "zlib", "zstandard"])
+def test_a_large_compressed_layer_is_searched_to_its_end(pack, monkeypatch):
+    import base64
+    import importlib
+    line = "a line of the log, caf\u00e9\n"
+    packed = lambda text: base64.b64encode(importlib.import_module(pack).compress(text.encode())).decode()
+    if pack == "gzip":
+        run = packed(line * 700_000 + "password = hunter2222")  # made up
+        assert [s[:3] for s in secrets.find(run)] == [("assign", 0, len(run))]
+    monkeypatch.setattr(secrets, "PIECE", 50_000)
+    inner = base64.b64encode(b"and so on, " * 3000 + b"password = hunter2222").decode()  # made up
+    for before in range(0, 3000, 500):
+        run = packed(line * before + inner + "\n" + line * 3000)
+        assert [s[:3] for s in secrets.find(run)] == [("assign", 0, len(run))]
+    assert secrets.find(base64.b64encode(b"x is the token: hunter2222").decode())  # made up
+
+
 def test_byte_pairs_equal_the_library_and_round_trip():
     ranks = byte_pairs.read_ranks()
     known = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
