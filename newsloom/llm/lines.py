@@ -102,18 +102,19 @@ def drop_repeated_lines(docs: DataFrame, scratch: Scratch, min_chars: int = MIN_
 
     Lines of ``min_chars`` characters or more count as repeated if they are
     equal or one edit apart; the first of a group, by ``doc_id`` and position,
-    stays.  A document of which repeated lines make up half or more is a copy
-    rather than a text with boilerplate.  It is left whole, for the removal of
-    near-duplicate documents to decide.
+    stays.  A document that has half or more of its text, and of the other's, in
+    common with one earlier document is a copy of that rather than a text with
+    boilerplate.  It is left whole, for the removal of near-duplicate documents
+    to decide, and so is one of which every line stands in one earlier document.
 
     Returns the columns of ``docs`` with the new ``text``, and ``n_lines``,
     ``n_repeated`` and ``n_dropped``.  Null texts stay null.  Rows without a
     ``doc_id`` are left as they are and repeat nothing.  Equal rows get equal
     results.
     """
-    source = docs.select("doc_id", "text", F.xxhash64("text").alias("body"))
+    source = docs.select("doc_id", "text", F.xxhash64("text").alias("body"), F.length("text").alias("size"))
     spread = (source.where("doc_id is not null and text is not null")
-              .select("doc_id", "body", F.posexplode(F.split("text", "\n")).alias("pos", "text"))
+              .select("doc_id", "body", "size", F.posexplode(F.split("text", "\n")).alias("pos", "text"))
               .withColumn("chars", F.length("text")).where(F.col("chars") >= min_chars)
               .withColumn("line", F.xxhash64("text", "chars")))
     half, shorter = "int(chars / 2)", "int((chars - 1) / 2)"
@@ -121,10 +122,10 @@ def drop_repeated_lines(docs: DataFrame, scratch: Scratch, min_chars: int = MIN_
             _key("text", "chars", half, "chars").alias("own_head"),
             _key("text", "chars - 1", "0", shorter).alias("long_tail"),
             _key("text", "chars - 1", shorter, "chars - 1").alias("long_head")]
-    seen = scratch.store(spread.select("doc_id", "body", "pos", "chars", "line", *keys))
+    seen = scratch.store(spread.select("doc_id", "body", "pos", "size", "chars", "line", *keys))
     names = ["own_tail", "own_head", "long_tail", "long_head"]
     distinct = scratch.store(seen.groupBy("line").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "body", "pos")).alias("first"),
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "body", "pos", "size")).alias("first"),
         F.any_value("chars").alias("chars"), *[F.any_value(k).alias(k) for k in names]))
     buckets = distinct.select("line", F.expr(f"""inline(array(
         named_struct('bucket', own_tail, 'own', 1, 'ref', chars, 'lo', 0, 'hi', {half}),
@@ -147,17 +148,22 @@ def drop_repeated_lines(docs: DataFrame, scratch: Scratch, min_chars: int = MIN_
                            .select("line", "n", "first", F.coalesce("component", "line").alias("group")))
     firsts = owners.groupBy("group").agg(F.min("first").alias("kept"))
     repeated = scratch.store(owners.join(firsts, "group").select("line", "kept"))
+    # By the document that has the lines first: is this one a copy of that, or does it lie whole in it?
     again = scratch.store(
         seen.join(broadcast_if_small(repeated), "line")
-        .where("struct(doc_id, body, pos) <> kept")
-        .groupBy("doc_id", "body").agg(F.collect_set(F.struct("pos", "chars")).alias("_lines"))
-        .select("doc_id", "body", F.col("_lines.pos").alias("_lines"),
-                F.expr("aggregate(_lines.chars, 0L, (total, n) -> total + n)").alias("_chars")))
+        .where("struct(doc_id, body, pos, size) <> kept")
+        .groupBy("doc_id", "body", "size", F.struct("kept.doc_id", "kept.body", "kept.size").alias("source"))
+        .agg(F.collect_set(F.struct("pos", "chars")).alias("lines"))
+        .withColumn("shared", F.expr("aggregate(lines.chars, 0L, (total, n) -> total + n)"))
+        .withColumn("copied", F.expr("""source <> struct(doc_id, body, size) and 2 * shared >= size
+            and (2 * shared >= source.size or shared + size(lines) - 1 = size)"""))
+        .groupBy("doc_id", "body").agg(F.flatten(F.collect_list("lines.pos")).alias("_lines"),
+                                       F.max("copied").alias("_copied")))
     few = again.agg(F.coalesce(F.sum(F.size("_lines")), F.lit(0))).first()[0] <= 1_000_000
     again = again.withColumnsRenamed({"doc_id": "_doc", "body": "_body"})
     joined = docs.join(F.broadcast(again) if few else again,
                        (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_body")), "left")
-    copy = F.expr("2 * _chars >= length(text)")
+    copy = F.col("_copied")
     cleaned = F.expr("""transform(array(split(text, '\n')), p -> array_join(transform(
         array_except(sequence(0, size(p) - 1), _lines), i -> get(p, i)), '\n'))[0]""")
     found = F.coalesce(F.size("_lines"), F.lit(0))

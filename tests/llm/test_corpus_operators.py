@@ -90,6 +90,17 @@ def test_repeated_lines_go_and_copies_stay_whole(spark, odd_docs):
     assert lines.drop_repeated_lines(odd_docs, Scratch(spark, "test")).count() == len(ODD)
 
 
+def test_a_short_text_around_a_shared_notice_loses_the_notice(spark):
+    notice = "This notice stands under very many texts, and it is longer than some of them are."
+    long = "\n".join(f"Line number {i * 7919} of a text that is much longer than the notice {i * i}." for i in range(9))
+    twice = "A line that its own document has once more."
+    docs = [(1, f"{long}\n{notice}"), (2, f"Short words of its own.\n{notice}"), (3, f"{twice}\n{twice}"),
+            (4, f"{long}\nAnother end than the first one has.")]
+    found = {r.doc_id: r.text for r in lines.drop_repeated_lines(
+        spark.createDataFrame(docs, "doc_id long, text string"), Scratch(spark, "test")).collect()}
+    assert found == {1: docs[0][1], 2: "Short words of its own.", 3: twice, 4: docs[3][1]}
+
+
 def test_a_row_given_twice_loses_the_same_lines(spark):
     shared = "a line that two of the documents share"
     own = "this line stands in one document and in no other one at all"
