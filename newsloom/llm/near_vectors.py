@@ -5,8 +5,10 @@ and every vector joins its nearest few, so that clusters overlap.  Each cluster
 shard builds a graph whose neighbour lists are pruned to diverse directions; a
 vector's lists from all its shards are united.  A search starts at the shard's
 medoid, walks greedily towards the query, and then widens over everything in
-range.  Recall is audited against a scan of all vectors for a few queries, and
-the overlap is doubled until it is high enough.
+range.  The overlap is chosen on made-up neighbours of sampled vectors, just in
+range, so it doesn't depend on how many links there are.  Recall is then audited
+against a scan of all vectors for a few queries, and the overlap is doubled
+until it is high enough.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ ALPHA = 1.2
 # Vectors that the cluster centres are fitted on, and queries of the recall audit.
 SAMPLE_ROWS = 20_000
 AUDIT_QUERIES = 200
+# Made-up neighbours of each of these.
+TURNS = 10
 MIN_RECALL = 0.99
 
 
@@ -66,6 +70,27 @@ def fit_centres(rows: pd.DataFrame, sizes: dict, shard_rows: int, rounds: int =
     return centres
 
 
+def needed_overlap(centres: dict[tuple, np.ndarray], sample: pd.DataFrame, cosine: float, least: int) -> int:
+    """How many nearest clusters vectors must join for pairs just in range to meet, ``least`` or more.
+
+    Each sampled vector is turned to the limit in random directions.  Labels of
+    one cluster can't miss a pair and don't count.
+    """
+    rng, needed = np.random.default_rng(20240521), [least]
+    for key, group in sample.groupby(["label", sample["vector"].map(len)]):
+        centre = centres.get(key)
+        if centre is None or len(centre) < 2:
+            continue
+        for x in _unit(group["vector"]):
+            turn = rng.standard_normal((TURNS, len(x)))
+            turn -= np.outer(turn @ x, x)
+            turn /= np.maximum(np.linalg.norm(turn, axis=1, keepdims=True), 1e-9)
+            both = np.vstack([x, cosine * x + np.sqrt(1 - cosine ** 2) * turn])
+            rank = (-(both @ centre.T)).argsort(axis=1).argsort(axis=1)
+            needed += (np.maximum(rank[0], rank[1:]).min(axis=1) + 1).tolist()
+    return max(least, int(np.quantile(needed, MIN_RECALL, method="higher")))
+
+
 def pruned_graph(x: np.ndarray) -> list[np.ndarray]:
     """Neighbour lists of unit vectors: near ones first, none that a chosen one already leads to."""
     n = len(x)
@@ -136,7 +161,7 @@ def _search(cosine: float):
     def search(task: pd.DataFrame) -> pd.DataFrame:
         index, asked = (task[task["asks"] == k].drop_duplicates("id").sort_values("id") for k in (False, True))
         if not len(index) or not len(asked):
-            return pd.DataFrame({"id": [], "n": [], "root": []}, dtype="int64")
+            return pd.DataFrame({"id": [], "n": [], "pairs": [], "root": []}, dtype="int64")
         shard = task["shard"].iloc[0]
         x, q = _unit(index["vector"]), _unit(asked["vector"])
         ids, others = index["id"].to_numpy(), asked["id"].to_numpy()
@@ -146,21 +171,23 @@ def _search(cosine: float):
         weights = index["copies"].to_numpy()
         # A pair that meets in several shards counts in the first of them.
         first = [set(s.tolist()) for s in index["shards"]]
-        links, counts = [], []
+        links, counts, pairs = [], [], []
         for query, own, shards in zip(q, others.tolist(), asked["shards"]):
             entries = [medoid] if at.get(own, medoid) == medoid else [medoid, at[own]]
             hit = range_search(x, graph, query, entries, cosine)
             hit = hit[ids[hit] != own]
             lower = {s for s in shards.tolist() if s < shard}
-            counts.append(sum(int(weights[j]) for j in hit.tolist() if not lower & first[j]))
+            new = [j for j in hit.tolist() if not lower & first[j]]
+            counts.append(int(weights[new].sum()))
+            pairs.append(len(new))
             links.append(ids[hit])
         every = np.unique(np.concatenate([ids, others]))
         a = np.searchsorted(every, np.repeat(others, [len(x) for x in links]))
         b = np.searchsorted(every, np.concatenate(links))
         root = _labels(a, b, len(every))
-        return pd.DataFrame({"id": every, "n": 0, "root": every[root]}).merge(
-            pd.DataFrame({"id": others, "m": counts}), on="id", how="left").assign(
-            n=lambda d: d["m"].fillna(0).astype("int64"))[["id", "n", "root"]]
+        return pd.DataFrame({"id": every, "root": every[root]}).merge(
+            pd.DataFrame({"id": others, "n": counts, "pairs": pairs}), on="id", how="left").fillna(
+            {"n": 0, "pairs": 0}).astype("int64")[["id", "n", "pairs", "root"]]
     return search
 
 
@@ -186,6 +213,7 @@ def near_duplicate_vectors(vectors: DataFrame, scratch: Scratch, cosine: float =
     centres = spark.sparkContext.broadcast(fit_centres(sample, sizes, shard_rows))
     audit = nodes.orderBy(F.xxhash64("id", F.lit(1))).limit(AUDIT_QUERIES).toPandas()
     truth = _scan(nodes, audit, cosine)
+    overlap = needed_overlap(centres.value, audit, cosine, overlap)
 
     while True:
         def place(batches: Iterator[pd.DataFrame], reach: int = overlap) -> Iterator[pd.DataFrame]:
@@ -214,10 +242,10 @@ def near_duplicate_vectors(vectors: DataFrame, scratch: Scratch, cosine: float =
         asked = spread.select(*columns, F.lit(None).cast("array<long>").alias("near"), F.lit(True).alias("asks"),
                               every, F.col("block").alias("_own")).withColumnsRenamed({"other": "block", "_own": "other"})
         found = scratch.store(index.unionByName(asked).groupBy("shard", "block", "other")
-                              .applyInPandas(_search(cosine), "id long, n long, root long"))
-        counts = scratch.store(found.groupBy("id").agg(F.sum("n").alias("n")))
+                              .applyInPandas(_search(cosine), "id long, n long, pairs long, root long"))
+        counts = scratch.store(found.groupBy("id").agg(F.sum("n").alias("n"), F.sum("pairs").alias("pairs")))
         got = counts.join(F.broadcast(spark.createDataFrame(truth, "id long, links long")), "id") \
-            .agg(F.sum(F.least("n", "links")), F.sum("links")).first()
+            .agg(F.sum(F.least("pairs", "links")), F.sum("links")).first()
         widest = max((len(c) for c in centres.value.values()), default=1)
         if not got[1] or got[0] >= MIN_RECALL * got[1] or overlap >= widest:
             break
@@ -246,9 +274,9 @@ def _scan(nodes: DataFrame, queries: pd.DataFrame, cosine: float) -> list[tuple[
                 if len(part):
                     hit = _unit(asked["vector"]) @ _unit(part["vector"]).T >= cosine
                     hit &= asked["id"].to_numpy()[:, None] != part["id"].to_numpy()
-                    yield pd.DataFrame({"id": asked["id"].to_numpy(), "links": hit @ part["copies"].to_numpy()})
+                    yield pd.DataFrame({"id": asked["id"].to_numpy(), "links": hit.sum(axis=1)})
 
-    return [tuple(r) for r in nodes.select("id", "label", "vector", "copies")
+    return [tuple(r) for r in nodes.select("id", "label", "vector")
             .mapInPandas(scan, "id long, links long").groupBy("id").agg(F.sum("links")).collect()]
 
 

@@ -153,6 +153,23 @@ def test_near_vectors_equal_brute_force(spark):
         **{i: (degree[i], low[i]) for i in range(len(rows))}, **{i: (0, i) for i in range(900, 904)}}
 
 
+def test_clusters_overlap_enough_for_pairs_just_in_range():
+    import pandas as pd
+    rng = np.random.default_rng(6)
+    x = rng.standard_normal((6000, 64)).astype(np.float32)
+    rows = pd.DataFrame({"label": 1, "vector": [v.tobytes() for v in x]})
+    centres = near_vectors.fit_centres(rows[:5000], {1: 100_000}, 1000)
+    overlap = near_vectors.needed_overlap(centres, rows[5000:5200], 0.93, near_vectors.OVERLAP)
+    a = x[5200:] / np.linalg.norm(x[5200:], axis=1, keepdims=True)
+    side = rng.standard_normal(a.shape)
+    side -= (side * a).sum(axis=1, keepdims=True) * a
+    b = 0.94 * a + np.sqrt(1 - 0.94 ** 2) * side / np.linalg.norm(side, axis=1, keepdims=True)
+    centre, = centres.values()
+    near = [np.argsort(-(v @ centre.T), axis=1) for v in (a, b)]
+    met = lambda reach: np.mean([bool(set(p[:reach]) & set(q[:reach])) for p, q in zip(*near)])
+    assert met(near_vectors.OVERLAP) < 0.95 and met(overlap) > 0.97
+
+
 def test_personal_data_by_format_and_context(spark, odd_docs):
     numbers = ["4111 1111 1111 1111", "5500005555555559", "340000000000009"]
     docs = [(i, f"Please charge card number {n} before friday {i}.") for i, n in enumerate(numbers * 2)]
