@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.session import ensure_checkpoint_dir
@@ -55,6 +55,28 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def numbered(rows: DataFrame, scratch: Scratch, groups: list[str], order: list[str],
+             spread: bool = True) -> DataFrame:
+    """``rows`` plus ``place`` (from 0, gapless in each group, by ``order``) and ``siblings`` (rows of the group).
+
+    Rows are sorted in ranges, or only inside their present partitions if not
+    ``spread`` (for any order).  A large group is divided over many partitions;
+    their few sizes tell where each continues.
+    """
+    if spread:
+        rows = rows.repartitionByRange(*groups, *order)
+    ranked = scratch.store(rows.sortWithinPartitions(*groups, *order)
+                           .withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", 33).alias("_part")  # the upper bits number the partition
+    runs = ranked.groupBy(*groups, part).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = scratch.store(runs.select(
+        *groups, "_part", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"),
+        F.sum("_n").over(Window.partitionBy(*groups)).alias("siblings")))
+    return (ranked.withColumn("_part", part).join(broadcast_if_small(starts), [*groups, "_part"])
+            .withColumn("place", F.col("_at") + F.col("_shift")).drop("_at", "_part", "_shift"))
+
+
 def utf8(text: str | None) -> bytes:
     """The text's bytes; null is empty."""
     return text.encode("utf-8", "surrogatepass") if text else b""
