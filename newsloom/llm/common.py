@@ -17,6 +17,18 @@ from newsloom.session import ensure_checkpoint_dir
 BROADCAST_ROWS = 1_000_000
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let Python workers get 8 MB of rows at once, unless the session asks for less than Spark's 64 MB itself.
+
+    A worker holds a batch in several forms, so whole documents would otherwise take a multiple of 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES) == "67108864b":
+        spark.conf.set(BATCH_BYTES, "8m")
+
+
 class Scratch:
     """Intermediate tables of one job, in the cluster's checkpoint folder.
 
@@ -26,6 +38,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
+        small_batches(spark)
         self.root = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
         self._n = 0
         self._paths: dict[int, str] = {}
@@ -82,17 +95,26 @@ def utf8(text: str | None) -> bytes:
     return text.encode("utf-8", "surrogatepass") if text else b""
 
 
+# What a remembered short result takes besides its argument, about.
+ENTRY_BYTES = 200
+
+
 class Remembered(dict):
-    """A function's results by argument, emptied whenever ``limit`` of them are held."""
+    """A function's results by argument (text or bytes), emptied whenever they take more than ``limit`` bytes."""
 
-    def __init__(self, function, limit: int = 300_000):
+    def __init__(self, function, limit: int = 32_000_000):
         super().__init__()
-        self.function, self.limit = function, limit
+        self.function, self.limit, self.held = function, limit, 0
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
+        value = self.function(key)
+        size = ENTRY_BYTES + len(key)
+        if self.held + size > self.limit:
             self.clear()
-        value = self[key] = self.function(key)
+            self.held = 0
+        if size <= self.limit:
+            self[key] = value
+            self.held += size
         return value
 
 
@@ -169,10 +191,10 @@ class TextCoder:
     """Encodes texts word by word, each new word once.
 
     ``encode_new`` takes many strings at once and returns their ids as bytes.
-    Up to ``limit`` short words are remembered between calls.
+    Short words are remembered between calls, in about ``limit`` bytes.
     """
 
-    def __init__(self, encode_new, limit: int = 600_000):
+    def __init__(self, encode_new, limit: int = 48_000_000):
         self.encode_new, self.limit = encode_new, limit
         self.known: dict[str, bytes] = {}
 
@@ -184,7 +206,7 @@ class TextCoder:
                 words.append(_BEFORE_WORD.split(texts[at] or ""))
                 chars += len(texts[at] or "")
                 at += 1
-            if len(self.known) > self.limit:
+            if len(self.known) * ENTRY_BYTES > self.limit:
                 self.known.clear()
             firsts = [w.pop(0) for w in words]
             new = list(set().union(*words) - self.known.keys())

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm.common import WordHashes, utf8, window_hashes
+from newsloom.llm.common import WordHashes, small_batches, utf8, window_hashes
 from newsloom.sources.tables import read_table
 
 WINDOW_WORDS = 5
@@ -87,6 +87,7 @@ def quality(text: Column, bands=BANDS) -> Column:
 
 def keep_acceptable(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``text`` is kept."""
+    small_batches(docs.sparkSession)
     return docs.where(quality(F.col("text"))["kept"])
 
 

@@ -26,6 +26,8 @@ from newsloom.llm.common import Scratch, broadcast_if_small, numbered
 # Nodes that one task call appends; a power of two, so that blocks are whole subtrees.
 BLOCK_NODES = 4096
 RECORD = ("doc_id", "source", "lang", "n_chars", "text")
+# Rows with a witness take about a kilobyte; more of them than this are not broadcast.
+WIDE_ROWS = 50_000
 LEFT, RIGHT, ALONE = "<", ">", ""
 
 
@@ -93,7 +95,7 @@ def _grow_trees(nodes: DataFrame, scratch: Scratch, block_nodes: int) -> DataFra
     if not roots.where("siblings > 1").isEmpty():
         above = scratch.store(_grow_trees(roots, scratch, block_nodes).select(
             "tree", F.col("place").alias("block"), F.col("witness").alias("_more"), F.col("root").alias("_top")))
-        joined = grown.drop("root").join(broadcast_if_small(above), ["tree", "block"])
+        joined = grown.drop("root").join(broadcast_if_small(above, WIDE_ROWS), ["tree", "block"])
         return joined.withColumns({"witness": F.concat("witness", "_more"), "root": F.col("_top")}).drop(
             "block", "_more", "_top")
     tops = scratch.store(roots.select("tree", F.col("digest").alias("_top")))
@@ -136,7 +138,7 @@ def manifest(docs: DataFrame, scratch: Scratch, carry: tuple[str, ...] = (),
                      ["tree"], ["group"])
     above = scratch.store(_grow_trees(above, scratch, block_nodes).select(
         F.col("group").alias("tree"), "root", F.col("witness").alias("_more")))
-    return grown.join(broadcast_if_small(above), "tree").select(
+    return grown.join(broadcast_if_small(above, WIDE_ROWS), "tree").select(
         "doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.concat("witness", "_more").alias("witness"),
         *[F.col(f"_carry_{c}").alias(c) for c in carry])
 
