@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from newsloom.operators.corpus import label_index
 from newsloom.operators.features import (DEFAULT_MIN_DOC_FREQ, DEFAULT_NUM_FEATURES,
                                          assign_folds)
-from newsloom.session import path_exists
 
 REG_GRID = (0.01, 0.1, 1.0)
 ELASTIC_NET_GRID = (0.0, 0.5, 1.0)
@@ -106,11 +105,6 @@ class CategoryClassifier:
     def load(cls, spark: SparkSession, path: str) -> "CategoryClassifier":
         return cls(PipelineModel.load(f"{path}/model"), spark.read.parquet(f"{path}/labels"))
 
-    @staticmethod
-    def exists(spark: SparkSession, path: str) -> bool:
-        return path_exists(spark, f"{path}/labels/_SUCCESS") and path_exists(
-            spark, f"{path}/model")
-
 
 def active_slicer(idf_model: IDFModel) -> VectorSlicer:
     """Keeps only buckets whose IDF weight is non-zero.

@@ -53,6 +53,31 @@ def user_interests(rows: DataFrame) -> DataFrame:
             .select("user_name", "category", "n_category", "topic", "n_topic"))
 
 
+def backtest(past: DataFrame, future: DataFrame) -> DataFrame:
+    """How well interests found from ``past`` posts foretell ``future`` ones; both as in ``user_interests``.
+
+    One row per interest category, over the users who have posts on both sides:
+    their number, their future posts, those in the category, and those of them on
+    the user's topic.  ``hit_share`` is the second by the first; ``base_share`` is
+    what a user of any interest posts in that category.
+    """
+    interests = user_interests(past).select("user_name", F.col("category").alias("_interest"),
+                                            F.col("topic").alias("_topic"))
+    rows = future.join(interests, "user_name")
+    per_user = rows.groupBy("user_name", "_interest").agg(
+        F.count(F.lit(1)).alias("n_future"),
+        F.count_if(F.col("category") == F.col("_interest")).alias("n_category"),
+        F.count_if((F.col("category") == F.col("_interest")) & (F.col("topic") == F.col("_topic"))).alias("n_topic"))
+    found = per_user.groupBy(F.col("_interest").alias("category")).agg(
+        F.count(F.lit(1)).alias("users"), *[F.sum(c).alias(c) for c in ("n_future", "n_category", "n_topic")])
+    base = rows.groupBy("category").agg(F.count(F.lit(1)).alias("_n"))
+    total = F.sum("n_future").over(Window.partitionBy())  # one row for each category
+    return (found.withColumn("_total", total).join(base, "category", "left")
+            .select("category", "users", "n_future", "n_category", "n_topic",
+                    (F.col("n_category") / F.col("n_future")).alias("hit_share"),
+                    (F.coalesce("_n", F.lit(0)) / F.col("_total")).alias("base_share")))
+
+
 def pool_sizes(pool: DataFrame) -> DataFrame:
     """``category, topic, m``: posts per pool (partial counts, one row per topic)."""
     return pool.groupBy("category", "topic").agg(F.count(F.lit(1)).alias("m"))

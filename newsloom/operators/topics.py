@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, StringType, StructField,
                                StructType)
 
-from newsloom.session import path_exists
 
 # Topic counts served per category; other categories get no model.
 DEFAULT_TOPIC_COUNTS = {"Business": 3, "Sci/Tech": 4, "Sports": 4, "World": 3}
@@ -101,10 +100,6 @@ class TopicModel:
                    CountVectorizerModel.load(f"{path}/vectorizer"),
                    LocalLDAModel.load(f"{path}/lda"))
 
-    @staticmethod
-    def exists(spark: SparkSession, path: str) -> bool:
-        return path_exists(spark, f"{path}/meta/_SUCCESS")
-
 
 def vocabulary_list(vocab: DataFrame, category: str) -> list[str]:
     """A category's terms in ``term_index`` order (model-sized, collected)."""

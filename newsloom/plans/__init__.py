@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from newsloom.plans import catalogue, classifier, corpus, evaluation, ingest, pages, text, topics, users
+from newsloom.plans import catalogue, classifier, corpus, evaluation, ingest, pages, serving, text, topics, users
 
 JOBS = {
     "validate_catalogue_rows": catalogue.validate_catalogue_rows,
@@ -67,4 +67,7 @@ JOBS = {
     "recommend_posts": users.recommend_posts,
     "recommendation_feed": users.recommendation_feed,
     "recommendation_coverage": users.recommendation_coverage,
+    "backtest_user_interests": users.backtest_user_interests,
+    "build_serving_catalogue": serving.build_serving_catalogue,
+    "backfill_late_posts": ingest.backfill_late_posts,
 }

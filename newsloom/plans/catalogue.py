@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.functions.sampling import seeded_uniform_sql
 from newsloom.operators import catalogue as cat
+from newsloom.plans.ingest import CATALOGUE, shared_catalogue
 from newsloom.session import Workspace
 from newsloom.sources.tables import read_table
 
@@ -45,12 +46,15 @@ FROM posts GROUP BY category, post_id HAVING count(*) > 1
 def dedupe_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue with each post stored once (its smallest id).
 
-    The repaired catalogue replaces the workspace's catalogue table, which
-    later jobs (ingest, scoring) read and extend.
+    The repaired catalogue replaces the shared one, which the other jobs read
+    and extend.  Posts ingested there stay in it; they are not returned.
     """
-    ws = Workspace(spark, data_dir)
-    deduped = cat.dedupe_posts(read_table(spark, data_dir, "posts"))
-    return ws.write(deduped.select(*cat.POST_COLUMNS), "catalogue")
+    ws, keys = Workspace(spark, data_dir), ["category", "post_id"]
+    posts = read_table(spark, data_dir, "posts")
+    repaired = cat.dedupe_posts(posts).select(*cat.POST_COLUMNS)
+    ingested = shared_catalogue(spark, data_dir).join(posts.select(*keys), keys, "left_anti")
+    stored = ws.write(repaired.unionByName(ingested), CATALOGUE)
+    return stored.join(posts.select("id"), "id", "left_semi").select(*cat.POST_COLUMNS)
 
 
 DEDUPED_CATALOGUE_SQL = """

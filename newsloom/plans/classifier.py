@@ -20,20 +20,30 @@ from newsloom.sources.tables import read_table
 SERVED = clf.ClassifierSettings()
 
 
-def classifier_path(ws: Workspace, settings: clf.ClassifierSettings) -> str:
-    return ws.path(f"models/classifier/{settings.tag()}")
+def classifier_name(settings: clf.ClassifierSettings) -> str:
+    return f"models/classifier/{settings.tag()}"
+
+
+def save_classifier(ws: Workspace, model: clf.CategoryClassifier, name: str) -> None:
+    """Store ``model`` as the new current version of ``name``."""
+    folder = ws.next_version(name)
+    model.save(folder)
+    ws.mark(folder)
 
 
 def served_classifier(spark: SparkSession, data_dir: str,
                       settings: clf.ClassifierSettings = SERVED) -> clf.CategoryClassifier:
     """The saved classifier for ``settings``, fitted on all labelled rows if absent."""
     ws = Workspace(spark, data_dir)
-    path = classifier_path(ws, settings)
-    if clf.CategoryClassifier.exists(spark, path):
-        return clf.CategoryClassifier.load(spark, path)
-    model = clf.fit_classifier(labeled_tokens(spark, data_dir), settings)
-    model.save(path)
-    return clf.CategoryClassifier.load(spark, path)
+    if not ws.exists(classifier_name(settings)):
+        save_classifier(ws, clf.fit_classifier(labeled_tokens(spark, data_dir), settings), classifier_name(settings))
+    return clf.CategoryClassifier.load(spark, ws.current(classifier_name(settings)))
+
+
+def classifier_version(spark: SparkSession, data_dir: str, settings: clf.ClassifierSettings = SERVED) -> str:
+    """Names the saved classifier; a new fit has another name."""
+    served_classifier(spark, data_dir, settings)
+    return Workspace(spark, data_dir).current(classifier_name(settings)).rsplit("/", 1)[1]
 
 
 def train_category_classifier(spark: SparkSession, data_dir: str,
@@ -43,9 +53,8 @@ def train_category_classifier(spark: SparkSession, data_dir: str,
     settings = clf.ClassifierSettings(num_features=num_features, min_doc_freq=min_doc_freq)
     ws = Workspace(spark, data_dir)
     model = clf.fit_classifier(labeled_tokens(spark, data_dir), settings)
-    model.save(classifier_path(ws, settings))
-    return clf.CategoryClassifier.load(spark, classifier_path(ws, settings)).labels \
-        .select("category", "label", "n")
+    save_classifier(ws, model, classifier_name(settings))
+    return served_classifier(spark, data_dir, settings).labels.select("category", "label", "n")
 
 
 def user_history_tokens(spark: SparkSession, data_dir: str, n: int = 100,
@@ -184,7 +193,7 @@ def classifier_grid_search(spark: SparkSession, data_dir: str,
     results, _ = clf.cross_validate(train, SERVED, (min_doc_freq,), fold_seed=seed)
     (mdf, reg, en), _score = clf.best_point(results)
     best = clf.fit_classifier(train, clf.with_settings(SERVED, mdf, reg, en))
-    best.save(ws.path(f"models/grid_best/mdf{min_doc_freq}-seed{seed}"))
+    save_classifier(ws, best, f"models/grid_best/mdf{min_doc_freq}-seed{seed}")
     rows = [(float(k[1]), float(k[2]), float(s), k == (mdf, reg, en)) for k, s in results]
     return spark.createDataFrame(rows, GRID_SCHEMA)
 

@@ -15,8 +15,8 @@ from newsloom.functions import text as tf
 from newsloom.operators import features as feat
 from newsloom.operators.cleaning import TextCleaner, remove_stop_words
 from newsloom.operators.lexicons import parse_abbreviations
-from newsloom.session import Workspace, spread_for_cpu
-from newsloom.sources.tables import read_table
+from newsloom.session import Workspace, spread_for_cpu, table_state
+from newsloom.sources.tables import read_table, table_path
 
 LABELED_TOKENS = "labeled_tokens"
 CATALOGUE_TOKENS = "catalogue_tokens"
@@ -162,14 +162,15 @@ def labeled_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cleaned labelled corpus; rows added since it was stored are cleaned now."""
     return Workspace(spark, data_dir).extended(
         LABELED_TOKENS, _labeled_rows(spark, data_dir), ["tag_id"],
-        lambda rows: build_labeled_tokens(spark, data_dir, rows))
+        lambda rows: build_labeled_tokens(spark, data_dir, rows),
+        table_state(spark, table_path(data_dir, "labeled_news")))
 
 
 def catalogue_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cleaned catalogue titles; posts added since they were stored are cleaned now."""
     return Workspace(spark, data_dir).extended(
         CATALOGUE_TOKENS, spread_for_cpu(read_table(spark, data_dir, "posts")), ["id"],
-        lambda rows: build_catalogue_tokens(spark, data_dir, rows))
+        lambda rows: build_catalogue_tokens(spark, data_dir, rows), table_state(spark, table_path(data_dir, "posts")))
 
 
 def clean_labeled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

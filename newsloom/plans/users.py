@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.operators import recommend as rec
-from newsloom.operators.catalogue import dedupe_posts
 from newsloom.operators.evaluation import drift_by_version
 from newsloom.operators.users import dominant_by_count, latest_history, tracked_category_counts
-from newsloom.plans.pages import page_images
-from newsloom.plans.topics import (scored_catalogue, served_topic_models, topic_top_terms,
-                                   user_topic_rows)
+from newsloom.plans.pages import linked_images
+from newsloom.plans.serving import served_posts
+from newsloom.plans.topics import scored_submissions, served_topic_models, topic_top_terms, user_topic_rows
 from newsloom.session import Workspace
 from newsloom.sources.tables import read_table
 
@@ -74,16 +73,6 @@ def user_interests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.user_interests(user_topic_rows(spark, data_dir))
 
 
-def topic_pool(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct catalogue posts with their scored (category, topic)."""
-    posts = dedupe_posts(read_table(spark, data_dir, "posts"))
-    scored = scored_catalogue(spark, data_dir).where(F.col("topic").isNotNull()) \
-        .select("id", F.col("category").alias("_scored_category"), "topic")
-    return (posts.join(scored, "id")
-            .where(F.col("category") == F.col("_scored_category"))
-            .drop("_scored_category"))
-
-
 RECOMMEND_COLUMNS = ["user_name", "rank", "id", "post_id", "descriptions", "created_utc",
                      "source_url", "post_url", "category", "topic"]
 
@@ -92,7 +81,7 @@ def recommend_posts(spark: SparkSession, data_dir: str, n: int = 5,
                     seed: int = DEFAULT_RECOMMEND_SEED) -> DataFrame:
     """Up to ``n`` seeded random posts on each user's topic of interest."""
     interests = user_interests(spark, data_dir).checkpoint(eager=True)
-    picks = rec.recommend(interests, topic_pool(spark, data_dir), n, seed)
+    picks = rec.recommend(interests, served_posts(spark, data_dir), n, seed)
     return picks.select(*RECOMMEND_COLUMNS)
 
 
@@ -112,10 +101,7 @@ def recommendation_feed(spark: SparkSession, data_dir: str, n: int = 5,
     picks = recommend_posts(spark, data_dir, n, seed).checkpoint(eager=True)
     labels = topic_top_terms(spark, data_dir).select(
         "category", "topic", F.col("label").alias("topic_label"))
-    linked = picks.select("source_url").distinct()
-    pages = read_table(spark, data_dir, "source_pages")
-    pages = pages.join(linked, pages["url"] == linked["source_url"], "left_semi")
-    images = page_images(pages).withColumnRenamed("url", "source_url")
+    images = linked_images(picks, read_table(spark, data_dir, "source_pages"))
     feed = (picks.join(labels, ["category", "topic"], "left")
             .join(images, "source_url", "left")
             .select("user_name", "rank", "category", "topic", "topic_label",
@@ -138,7 +124,7 @@ def recommendation_coverage(spark: SparkSession, data_dir: str, n: int = 5,
     models = served_topic_models(spark, data_dir)
     grid = spark.createDataFrame([(c, t) for c, m in sorted(models.items()) for t in range(m.k)],
                                  "category string, topic int")
-    pools = topic_pool(spark, data_dir).groupBy("category", "topic").agg(
+    pools = served_posts(spark, data_dir).groupBy("category", "topic").agg(
         F.count(F.lit(1)).alias("pool_size"))
     picks = recommend_posts(spark, data_dir, n, seed).groupBy("category", "topic").agg(
         F.count_distinct("user_name").alias("users"),
@@ -157,6 +143,25 @@ def recommendation_coverage(spark: SparkSession, data_dir: str, n: int = 5,
         .alias("shown_share"))
 
 
+def backtest_user_interests(spark: SparkSession, data_dir: str, cutoff: str = "2023-08-01 00:00:00") -> DataFrame:
+    """Does the interest found from a user's posts before ``cutoff`` match what the user posts from then on?
+
+    The past is each user's 100 newest submissions before the cutoff, as serving
+    would have seen them; the future is all later ones.  Both are scored by the
+    saved models, and repeated submissions count once.
+    """
+    submissions = read_table(spark, data_dir, "user_submissions")
+    early = F.col("created_utc") < F.to_timestamp(F.lit(cutoff))
+    columns = ["user_name", "post_id", "title", "created_utc", "community"]
+    past = latest_history(submissions.where(early), 100).select(*columns, F.lit(True).alias("_past"))
+    future = submissions.where(~early).dropDuplicates(["user_name", "post_id"]).select(
+        *columns, F.lit(False).alias("_past"))
+    rows = past.unionByName(future).checkpoint(eager=True)
+    sides = scored_submissions(spark, data_dir, rows).join(rows.select("user_name", "post_id", "_past"),
+                                                           ["user_name", "post_id"]).checkpoint(eager=True)
+    return rec.backtest(sides.where("_past"), sides.where("not _past"))
+
+
 def classifier_drift_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each stored model version's predictions on recent posts lie from the corpus."""
     return drift_by_version(read_table(spark, data_dir, "submission_scores"), _history(spark, data_dir),

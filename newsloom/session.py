@@ -5,7 +5,8 @@ catalogue, ingest sinks) write it under a workspace folder.  The folder comes
 from the session: ``spark.newsloom.store`` when set, else the SQL warehouse
 folder, so on a cluster it lands on the shared file system the cluster is
 configured with.  Each input folder gets its own namespace, so the stores of
-two data sets never mix.
+two data sets never mix.  Tables and models have versions: a writer fills a new
+folder, which becomes the current one when it is complete.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +22,7 @@ STORE_CONF = "spark.newsloom.store"
 
 # Bumped whenever a stored table or model changes shape or meaning, so stale
 # artefacts from an older layout are never read back.
-STORE_LAYOUT = "v3"
+STORE_LAYOUT = "v4"
 
 
 def build_session(app_name: str = "newsloom", master: str | None = None,
@@ -72,37 +74,99 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def versions(self, name: str) -> list[str]:
+        """Folders of the complete versions of ``name``, oldest first."""
+        fs, folder = _file_system(self.spark, self.path(name))
+        if not fs.exists(folder):
+            return []
+        names = sorted(status.getPath().getName() for status in fs.listStatus(folder))
+        return [f"{self.path(name)}/{v}" for v in names
+                if v.startswith("v") and path_exists(self.spark, f"{self.path(name)}/{v}/_SUCCESS")]
+
+    def current(self, name: str) -> str | None:
+        """Folder of the newest complete version of table or model ``name``."""
+        return next(reversed(self.versions(name)), None)
+
+    def next_version(self, name: str) -> str:
+        """An unused folder for the next version; it counts once it holds a ``_SUCCESS`` file."""
+        last = self.current(name)
+        number = int(last.rsplit("/v", 1)[1].split("-")[0]) + 1 if last else 1
+        return f"{self.path(name)}/v{number:08d}-{uuid.uuid4().hex[:8]}"
+
+    def mark(self, folder: str, name: str = "_SUCCESS") -> None:
+        """Put an empty file into ``folder``."""
+        fs, path = _file_system(self.spark, f"{folder}/{name}")
+        fs.create(path, True).close()
+
     def exists(self, name: str) -> bool:
-        """True when table ``name`` was written to its end."""
-        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
-
-    def extended(self, name: str, source: DataFrame, keys: list[str], build) -> DataFrame:
-        """Table ``name``, after adding ``build(rows)`` for the ``source`` rows whose keys it lacks."""
-        if not self.exists(name):
-            return self.write(build(source), name)
-        missing = source.join(self.read(name).select(*keys), keys, "left_anti").checkpoint(eager=True)
-        if missing.isEmpty():
+        """True when some version of ``name`` was written to its end."""
+        return self.current(name) is not None
+
+    def extended(self, name: str, source: DataFrame, keys: list[str], build, state: str | None = None) -> DataFrame:
+        """Table ``name``, after adding ``build(rows)`` for the ``source`` rows whose keys it lacks.
+
+        ``state`` tells one state of the source from another (see ``table_state``).
+        A table that was brought up to date with the same state is not compared again.
+        """
+        current = self.current(name)
+        if current and state and path_exists(self.spark, f"{current}/_state-{state}"):
             return self.read(name)
-        return self.write(build(missing), name, mode="append")
+        if current is None:
+            self.write(build(source), name)
+        else:
+            missing = source.join(self.read(name).select(*keys), keys, "left_anti").checkpoint(eager=True)
+            if not missing.isEmpty():
+                self.write(build(missing), name, mode="append")
+        if state:
+            self.mark(self.current(name), f"_state-{state}")
+        return self.read(name)
+
+    def kept(self, name: str, build, state: str) -> DataFrame:
+        """Table ``name`` as it was stored for ``state``, or else ``build()``, stored now."""
+        current = self.current(name)
+        if not (current and path_exists(self.spark, f"{current}/_state-{state}")):
+            self.write(build(), name)
+            self.mark(self.current(name), f"_state-{state}")
+        return self.read(name)
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite",
               partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as a Parquet table and return the stored table."""
-        writer = df.write.mode(mode)
+        """Write ``df`` as a Parquet table and return the stored table.
+
+        Overwriting fills a new version, which readers see once it is complete.
+        Results that still read the version before keep it: no version is ever
+        deleted here.  Appending adds to the current version.
+        """
+        current = self.current(name) if mode == "append" else None
+        writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        writer.parquet(current or self.next_version(name))
+        return self.read(name)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.current(name))
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path for it."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
+
+
+def table_state(spark: SparkSession, *paths: str) -> str:
+    """A digest that changes when files of the tables at ``paths`` are added, removed or replaced."""
+    facts = []
+    for path in paths:
+        fs, hpath = _file_system(spark, path)
+        total = fs.getContentSummary(hpath)
+        facts.append((path, total.getLength(), total.getFileCount(), fs.getFileStatus(hpath).getModificationTime()))
+    return hashlib.sha1(repr(facts).encode()).hexdigest()[:16]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system Spark writes to."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 

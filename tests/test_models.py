@@ -332,7 +332,7 @@ def test_recommendation_coverage_agrees_with_picks(spark, sf0001):
     cov = {(r["category"], r["topic"]): r for r in
            plan_users.recommendation_coverage(spark, sf0001).collect()}
     picks = plan_users.recommend_posts(spark, sf0001).collect()
-    pool = plan_users.topic_pool(spark, sf0001).collect()
+    pool = plan_users.served_posts(spark, sf0001).collect()
     for key, row in cov.items():
         mine = [p for p in picks if (p["category"], p["topic"]) == key]
         assert row["picks"] == len(mine)

@@ -52,7 +52,7 @@ def test_repeated_ingest_keeps_ids(spark, growing):
     first = ingest.incremental_feed_ingest(spark, growing).toPandas()
     second = ingest.incremental_feed_ingest(spark, growing).toPandas()
     assert len(first) and set(zip(first.id, first.post_id)) == set(zip(second.id, second.post_id))
-    sink = ingest.Workspace(spark, growing).read(ingest.SINK_POSTS)
+    sink = ingest.Workspace(spark, growing).read(ingest.CATALOGUE)
     assert sink.count() == sink.select("id").distinct().count()
 
 
