@@ -9,6 +9,8 @@ were collected after a size check and are inlined as literals; see
 from __future__ import annotations
 
 import sys
+import zlib
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -68,6 +70,27 @@ def tokenize(text: Column, pattern: str = TOKEN_PATTERN) -> Column:
     return F.coalesce(found, empty_tokens())
 
 
+# Keys in one of the small maps of a lookup, about.
+KEYS_PER_MAP = 8
+
+
+def lookup(listed: dict[str, str]) -> Callable[[Column], Column]:
+    """A function from a string column to the value listed for it, or null.
+
+    A map literal compares its keys one after the other.  Here they are dealt into
+    many small maps by their CRC-32, so a lookup costs the same for any number of
+    keys.  Each map is written as one string, which the optimiser reads once.
+    """
+    text = "".join([*listed, *listed.values()])
+    free = (chr(c) for c in range(0xE000, 0xF900) if chr(c) not in text)
+    between, inside = next(free), next(free)
+    maps: list[list[str]] = [[] for _ in range(max(1, len(listed) // KEYS_PER_MAP))]
+    for key, value in listed.items():
+        maps[zlib.crc32(key.encode("utf-8")) % len(maps)].append(key + inside + value)
+    table = F.array(*[F.str_to_map(F.lit(between.join(m)), F.lit(between), F.lit(inside)) for m in maps])
+    return lambda word: F.try_element_at(F.get(table, (F.crc32(word.cast("binary")) % len(maps)).cast("int")), word)
+
+
 def replace_words(text: Column, keys: list[str], values: list[str]) -> Column:
     """Replaces whole words found in ``keys``; words are rejoined with one space.
 
@@ -76,10 +99,8 @@ def replace_words(text: Column, keys: list[str], values: list[str]) -> Column:
     """
     if not keys:
         return F.when(text.isNotNull(), F.array_join(split_words(text), " "))
-    lookup = F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                               F.array(*[F.lit(v) for v in values]))
-    mapped = F.transform(split_words(text),
-                         lambda w: F.coalesce(F.try_element_at(lookup, w), w))
+    listed = lookup(dict(zip(keys, values)))
+    mapped = F.transform(split_words(text), lambda w: F.coalesce(listed(w), w))
     return F.when(text.isNotNull(), F.array_join(mapped, " "))
 
 
@@ -89,7 +110,15 @@ def replace_sequence(text: Column, symbols: list[str], names: list[str]) -> Colu
         return text
     pairs = F.array(*[F.struct(F.lit(s).alias("s"), F.lit(n).alias("n"))
                       for s, n in zip(symbols, names)])
-    return F.aggregate(pairs, text, lambda acc, e: F.replace(acc, e["s"], e["n"]))
+    starts = sorted({ord(s[0]) for s in symbols if s})
+
+    def replaced(value: Column) -> Column:
+        # Where no symbol begins none is replaced, and no name can bring in another one.
+        return F.when(value.rlike(_regex_class([(c, c) for c in starts])), F.aggregate(
+            pairs, value, lambda acc, e: F.replace(acc, e["s"], e["n"]))).otherwise(value)
+
+    # The one-element array binds the text, so the steps before this one run once.
+    return F.get(F.transform(F.array(text), replaced), 0) if starts else text
 
 
 # Suffix rewrites tried, in order, on a word without listed exceptions.
@@ -113,25 +142,20 @@ def lemmatize(tokens: Column, verbs: list[str], exceptions: dict[str, list[str]]
     Candidates: the token, then its exception lemmas if it has any, otherwise
     its suffix rewrites.  Ties in length go to the earliest candidate.
     """
-    verb_set = F.map_from_arrays(F.array(*[F.lit(v) for v in verbs]),
-                                 F.array(*[F.lit(True) for _ in verbs])) if verbs else None
-    exc_keys = sorted(exceptions)
-    exc_map = (F.map_from_arrays(
-        F.array(*[F.lit(k) for k in exc_keys]),
-        F.array(*[F.array(*[F.lit(v) for v in exceptions[k]]) for k in exc_keys]))
-        if exc_keys else None)
-    if verb_set is None:
+    if not verbs:
         return tokens
+    is_verb = lookup(dict.fromkeys(verbs, ""))
+    exception = lookup({word: "\x1f".join(lemmas) for word, lemmas in exceptions.items()})
 
     def one(t: Column) -> Column:
-        listed = F.try_element_at(exc_map, t) if exc_map is not None else F.lit(None)
+        listed = F.split(exception(t), "\x1f")
         others = F.coalesce(listed, suffix_candidates(t))
         cands = F.concat(F.array(t), others)
 
         # One pass: keep the shortest known candidate so far (strictly
         # shorter replaces it, so ties stay with the earliest).
         def step(best: Column, c: Column) -> Column:
-            known = F.coalesce(F.try_element_at(verb_set, c), F.lit(False))
+            known = is_verb(c).isNotNull()
             shorter = best.isNull() | (F.length(c) < F.length(best))
             return F.when(known & shorter, c).otherwise(best)
 

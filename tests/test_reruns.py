@@ -91,6 +91,11 @@ def test_listing_elements_are_read_one_by_one(spark):
     ("<img src='https:&#x2F;&#47;a.b/c.png?x=1&amp;y=2'>", "https://a.b/c.png?x=1&y=2"),
     ("<img src='https://a.b/c.png?x=&#38;amp;'>", "https://a.b/c.png?x=&amp;"),
     ("<img alt='<!--' src='https://a.b/c.png'>", "https://a.b/c.png"),
+    ("<img src='https://a.b/no.png\n' alt='https://a.b/c.png'>", "https://a.b/c.png"),
+    ("<img src='https://a.b/c.png?x=1\ny=2'>", "https://a.b/c.png?x=1\ny=2"),
+    ("<img src='https&colon;//a.b/c&period;png'>", "https://a.b/c.png"),
+    ("<img src='https://a.b/c.png?x=1&ampy=2&amp=3&amp&copy;&#38x&nosuch;'>",
+     "https://a.b/c.png?x=1&ampy=2&amp=3&&copy&x&nosuch;".replace("&copy", "\u00a9")),
     ("<!-- <img src='https://a.b/no.png'>", None),
 ])
 def test_image_urls_on_odd_pages(spark, html, url):
