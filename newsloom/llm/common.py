@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.session import ensure_checkpoint_dir
@@ -90,6 +90,20 @@ def numbered(rows: DataFrame, scratch: Scratch, groups: list[str], order: list[s
             .withColumn("place", F.col("_at") + F.col("_shift")).drop("_at", "_part", "_shift"))
 
 
+def lowest(rows: DataFrame, order: Column, n: int) -> DataFrame:
+    """The ``n`` rows whose hashes ``order`` are lowest.
+
+    A plain ``orderBy().limit(n)`` lets every partition send ``n`` rows to the
+    driver.  Rows with hashes that can't be among the lowest are left out first.
+    """
+    share = 2 * n / max(1, rows.count())
+    if share < 1:
+        few = rows.where(order < int(share * 2**64) - 2**63)
+        if few.limit(n).count() == n:
+            rows = few
+    return rows.orderBy(order).limit(n)
+
+
 def utf8(text: str | None) -> bytes:
     """The text's bytes; null is empty."""
     return text.encode("utf-8", "surrogatepass") if text else b""

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm.common import Scratch, connected_components
+from newsloom.llm.common import Scratch, connected_components, lowest
 from newsloom.sources.tables import read_table
 
 COSINE = 0.93
@@ -209,9 +209,9 @@ def near_duplicate_vectors(vectors: DataFrame, scratch: Scratch, cosine: float =
     # A repeated id can stand for several vectors, so classes have numbers of their own.
     nodes = scratch.store(classes.withColumn("id", F.xxhash64("label", "vector")))
     sizes = {r[0]: r[1] for r in nodes.groupBy("label").count().collect()}
-    sample = nodes.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("label", "vector").toPandas()
+    sample = lowest(nodes, F.xxhash64("id"), SAMPLE_ROWS).select("label", "vector").toPandas()
     centres = spark.sparkContext.broadcast(fit_centres(sample, sizes, shard_rows))
-    audit = nodes.orderBy(F.xxhash64("id", F.lit(1))).limit(AUDIT_QUERIES).toPandas()
+    audit = lowest(nodes, F.xxhash64("id", F.lit(1)), AUDIT_QUERIES).toPandas()
     truth = _scan(nodes, audit, cosine)
     overlap = needed_overlap(centres.value, audit, cosine, overlap)
 

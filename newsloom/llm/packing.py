@@ -88,9 +88,12 @@ def plan_fillings(counts: dict[int, int], capacity: int = CAPACITY) -> list[tupl
             if partners is None:
                 break
             filling = (item, *partners)
-            times = min(counts[s] // k for s, k in Counter(filling).items())
+            used = Counter(filling).items()
+            times = min(counts[s] // k for s, k in used)
             if len(filling) == 3 or (len(filling) == 2 and sum(filling) < capacity):
-                times = 1  # the proof holds for the pieces left now
+                # The proof asks which lengths are left, and of the shortest whether there are three.
+                # It holds again as long as four pieces of each length in use are there.
+                times = max(1, min((counts[s] - 4) // k + 1 for s, k in used))
             plan.append((filling, times))
             for s in filling:
                 counts[s] -= times
@@ -155,7 +158,7 @@ def pack(pieces: DataFrame, scratch: Scratch, capacity: int = CAPACITY) -> DataF
     places = pieces.sparkSession.createDataFrame(
         _places(plan_fillings(counted, capacity)),
         "length long, _low long, _high long, _base long, _each long, _at long")
-    # A few entries for each length at most, whatever the corpus size.
+    # A few entries for each length, whatever the corpus size.
     return (numbered.join(F.broadcast(places), "length").where("_n >= _low and _n < _high")
             .select(*pieces.columns,
                     F.expr("_base + (_n - _low) div _each").alias("sequence_id"),

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm.common import Remembered, Scratch, broadcast_if_small, utf8, window_hashes
+from newsloom.llm.common import Remembered, Scratch, broadcast_if_small, lowest, utf8, window_hashes
 from newsloom.sources.tables import read_table
 
 WIDTH = 1 << 18
@@ -133,7 +133,7 @@ def train(docs: DataFrame, labels: DataFrame, scratch: Scratch, fit_rows: int =
     bad[counts["feature"]] += counts["bad"]
     good[counts["feature"]] += counts["good"]
     ratios = np.log(good / good.sum()) - np.log(bad / bad.sum())
-    sample = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows).toPandas()
+    sample = lowest(rows, F.xxhash64("doc_id"), fit_rows).toPandas()
     quality = sample["quality"].to_numpy()
     norms = ratios ** 2
     if len(set(quality)) < 2:

@@ -184,16 +184,36 @@ def test_personal_data_by_format_and_context(spark, odd_docs):
     assert personal_data.mask_personal_data(odd_docs, Scratch(spark, "test")).count() == len(ODD)
 
 
-def test_compression_bands(spark, odd_docs):
+def test_compression_bands_come_from_the_corpus(spark, odd_docs):
     rng = random.Random(1)
-    prose = " ".join("".join(rng.choice("etaoinshr") for _ in range(rng.randrange(2, 9))) for _ in range(400))
-    rows = spark.createDataFrame([(1, prose), (2, "same words again and again here " * 100), (3, None)],
-                                 "doc_id long, text string").select("doc_id", compression.quality(F.col("text")).alias("q"))
-    assert {r.doc_id: r.q.kept for r in rows.collect()} == {1: True, 2: False, 3: False}
-    counts = odd_docs.limit(1).select(compression.quality(F.lit("a b#\na b#\n\nc d e\ta b#")).alias("q")).first().q
+    known = ["".join(rng.choice("etaoinshrdlu") for _ in range(rng.randrange(2, 9))) for _ in range(3000)]
+    prose = lambda n: " ".join(rng.choice(known) for _ in range(n))
+    phrases = [prose(4) for _ in range(10)]
+    docs = [(i, prose(rng.randrange(250, 320)), "good") for i in range(150)]
+    # Four words return with another number each time, so the rule on repeated 5-word windows keeps these texts.
+    docs += [(i, " ".join(f"{rng.choice(phrases)} {rng.randrange(10**5)}" for _ in range(50)), "bad") for i in range(150, 160)]
+    docs += [(i, "one and the same text " + docs[0][1], "copy") for i in range(160, 560)]
+    docs += [(560, docs[0][1] * 3 + " " + " ".join(["x1 y2 z3 w4 v5 u6"] * 900), "bad"), (561, None, "bad"), (562, "", "bad")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, kept string")
+    rows = frame.select("doc_id", frame.kept.alias("kind"), compression.quality(F.col("text"), compression.learn_bands(frame))
+                        .alias("q")).collect()
+    assert all(r.q.kept == (r.kind != "bad") for r in rows)
+    assert sum(not r.q.base_failed and not r.q.kept for r in rows) >= 10
+    assert compression.keep_acceptable(frame).columns == frame.columns
+    assert compression.keep_acceptable(odd_docs).count() == compression.keep_acceptable(odd_docs.limit(0)).count() == 0
+    counts = odd_docs.limit(1).select(compression.quality(F.lit("a b#\na b#\n\nc d e\ta b#"), {}).alias("q")).first().q
     assert (counts.n_words, counts.word_chars, counts.n_symbols, counts.n_dup_lines, counts.n_repeat_words) == (9, 12, 3, 1, 0)
 
 
+def test_quality_rules_reject_bad_documents_and_keep_good_ones(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality")
+    rows = compression.document_quality(spark, sf001).join(labels, "doc_id").where("not base_failed").collect()
+    assert docs.count() == compression.document_quality(spark, sf001).count()
+    good, bad = ([r.kept for r in rows if r.quality == q] for q in (1, 0))
+    assert sum(good) >= 0.99 * len(good) and sum(bad) < 0.8 * len(bad)
+
+
 def test_secrets_under_layers():
     import base64
     import gzip
@@ -272,6 +292,12 @@ def _least_sequences(sizes, room):
     return max(bounds)
 
 
+def test_packing_plans_stay_small():
+    for sizes in ({1500: 300_000, 400: 300_000}, {1500: 10**9, 400: 10**9 + 1, 60: 5}):
+        plan = packing.plan_fillings(sizes)
+        assert len(plan) < 20 and sum(n for _, n in plan) <= max(sizes.values()) + 1
+
+
 def test_packing_is_gapless_and_close_to_the_bound(spark, odd_docs):
     rng = random.Random(6)
     for _ in range(50):
