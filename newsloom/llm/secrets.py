@@ -33,7 +33,8 @@ WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+# Each byte with all its layers: %41, %2541 and %252541 stand for the same.
+PERCENT = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
 ESCAPED = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 # A run that goes on over the next lines, which hold nothing else.
@@ -104,23 +105,47 @@ def _unfinished(text: str) -> int:
     return begin if len(text) - begin <= LONGEST_RUN else len(text) - OVERLAP
 
 
-def _texts(run: str) -> Iterator[str]:
-    """The text that a base64 run without line breaks holds, directly or compressed, in overlapping pieces."""
+def _encoding(data: bytes) -> str:
+    """UTF-16 if every other byte is mostly zero or a mark says so, else UTF-8."""
+    if data[:2] in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE):
+        return "utf-16"
+    start = data[:1000]
+    even, odd = start[::2].count(0), start[1::2].count(0)
+    if max(even, odd) * 4 <= len(start):
+        return "utf-8"
+    return "utf-16-le" if odd > even else "utf-16-be"
+
+
+def _decoder(data: bytes, strict: bool) -> codecs.IncrementalDecoder:
+    if strict:
+        return codecs.getincrementaldecoder("utf-8")()
+    # Workers get these functions without the module, so the handler is named here.
+    codecs.register_error("as-latin-1", lambda e: (e.object[e.start:e.end].decode("latin-1"), e.end))
+    return codecs.getincrementaldecoder(_encoding(data))("as-latin-1")
+
+
+def _texts(run: str, strict: bool = False) -> Iterator[str]:
+    """The text that a base64 run without line breaks holds, directly or compressed, in overlapping pieces.
+
+    Bytes that are not UTF-8 are read as Latin-1.  ``strict``: only whole UTF-8 without NUL is a text.
+    """
     run = run.rstrip("=").translate({45: 43, 95: 47})
     if len(run) % 4 == 1:
         return
-    decoder, text, size = codecs.getincrementaldecoder("utf-8")(), "", PIECE
+    decoder, text, size = None, "", PIECE
     try:
         for piece in _unpacked(base64.b64decode(run + "=" * (-len(run) % 4))):
+            if decoder is None:
+                decoder = _decoder(piece, strict)
             new = decoder.decode(piece)
-            if "\0" in new:
+            if strict and "\0" in new:
                 return
             text += new
             if len(text) > size:
                 yield text
                 text = text[_unfinished(text):]
                 size = max(PIECE, 2 * len(text))
-        decoder.decode(b"", True)
+        text += decoder.decode(b"", True) if decoder else ""
     except (ValueError, zstandard.ZstdError, OSError, EOFError):
         return
     if text:
@@ -148,7 +173,7 @@ def _unfold(text: str, starts: np.ndarray, ends: np.ndarray, pattern: re.Pattern
 def _escapes(text: str) -> Iterator[tuple]:
     """``pattern, decode`` of the escapes that stand in ``text``."""
     if "%" in text and PERCENT.search(text):
-        yield PERCENT, lambda m: bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "replace")
+        yield PERCENT, lambda m: bytes(int(part[-2:], 16) for part in m[0].split("%")[1:]).decode("utf-8", "replace")
     if ("\\u" in text or "\\x" in text or "&#" in text) and ESCAPED.search(text):
         yield ESCAPED, _escape
 
@@ -166,17 +191,16 @@ def _blocks(text: str) -> Iterator[tuple[int, int, str]]:
             # A shorter line may also be a word that follows the block.
             for end in (last + 1, last) if shorter else (last,):
                 run = "".join(text[a:b] for a, b in lines[first:end])
-                if end - first > 1 and next(_texts(run), None):
+                if end - first > 1 and (end == last or next(_texts(run, strict=True), None)):
                     yield lines[first][0], lines[end - 1][1], run
                     break
             first = last
 
 
 def _encoded(text: str) -> Iterator[tuple[int, int, str]]:
-    """``start, end, run`` of each base64 run or block in ``text`` that holds a text."""
+    """``start, end, run`` of each base64 run or block in ``text``."""
     for m in BASE64.finditer(text):
-        if next(_texts(m[0]), None):
-            yield *m.span(), m[0]
+        yield *m.span(), m[0]
     yield from _blocks(text)
 
 

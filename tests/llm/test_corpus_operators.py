@@ -191,7 +191,7 @@ def test_compression_bands_come_from_the_corpus(spark, odd_docs):
     phrases = [prose(4) for _ in range(10)]
     docs = [(i, prose(rng.randrange(250, 320)), "good") for i in range(150)]
     # Four words return with another number each time, so the rule on repeated 5-word windows keeps these texts.
-    docs += [(i, " ".join(f"{rng.choice(phrases)} {rng.randrange(10**5)}" for _ in range(50)), "bad") for i in range(150, 160)]
+    docs += [(i, " ".join(f"{rng.choice(phrases)} {rng.randrange(10**5)}" for _ in range(60)), "bad") for i in range(150, 160)]
     docs += [(i, "one and the same text " + docs[0][1], "copy") for i in range(160, 560)]
     docs += [(560, docs[0][1] * 3 + " " + " ".join(["x1 y2 z3 w4 v5 u6"] * 900), "bad"), (561, None, "bad"), (562, "", "bad")]
     frame = spark.createDataFrame(docs, "doc_id long, text string, kept string")
@@ -226,6 +226,23 @@ def test_secrets_under_layers():
     assert secrets.find(None) == secrets.find("") == secrets.find("%25" * 50) == []
 
 
+@pytest.mark.parametrize("code", ["utf-16", "utf-16-le", "utf-16-be", "latin-1", "utf-8"])
+@pytest.mark.parametrize("around", ["{}", "caf\u00e9 {} ol\u00e9", "{}\0", "\0\0{}\0 more"])
+def test_secrets_in_other_encodings(code, around):
+    import base64
+    import gzip
+    data = around.format("password = hunter2222").encode(code)  # made up
+    for run in (base64.b64encode(data).decode(), base64.b64encode(gzip.compress(data)).decode()):
+        assert [s[:3] for s in secrets.find(f"see {run} there")] == [("assign", 4, 4 + len(run))]
+
+
+def test_deeply_nested_escapes_take_no_longer():
+    deep = "%" + "25" * 100_000
+    found = secrets.find(f"password{deep}3Dhunter22 and {deep}")  # made up
+    assert [s[:3] for s in found if s[0] == "assign"] == [("assign", 0, len(deep) + 18)]
+    assert [s[0] for s in secrets.find("token%25253D%2568unter%252022, token%3Dabc%C3%A9")] == ["assign"]  # made up
+
+
 def test_an_encoded_secret_is_found_wherever_it_stands():
     import base64
     run = base64.b64encode(b"password = hunter2222").decode()  # made up
@@ -269,6 +286,15 @@ def test_a_large_compressed_layer_is_searched_to_its_end(pack, monkeypatch):
     assert secrets.find(base64.b64encode(b"x is the token: hunter2222").decode())  # made up
 
 
+def test_secrets_of_a_table(spark, odd_docs):
+    import base64
+    run = base64.b64encode("token = hunter2222".encode("latin-1") + b"\xe9").decode()  # made up
+    docs = spark.createDataFrame([(1, f"see {run}"), (None, "passwd: hunter22"), (2, None)], "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.found] for r in secrets.find_secrets(docs).collect()}
+    assert found == {1: [("assign", 4, 4 + len(run))], None: [("assign", 0, 16)], 2: []}
+    assert secrets.find_secrets(odd_docs).count() == len(ODD)
+
+
 def test_byte_pairs_equal_the_library_and_round_trip():
     ranks = byte_pairs.read_ranks()
     known = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
