@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.functions.hashing import term_bucket
 from newsloom.functions.sampling import seeded_uniform
 
 DEFAULT_NUM_FEATURES = 262144
@@ -65,10 +65,16 @@ def vocabulary(counts: DataFrame, group: str, key: str, vocab_size: int,
 
 def hashed_counts(tokens: DataFrame, key: str, num_features: int,
                   tokens_col: str = "tokens") -> DataFrame:
-    """One row per ``key`` and bucket hit: ``n`` tokens landing in it."""
-    exploded = tokens.select(key, F.explode(tokens_col).alias("term"))
-    bucketed = exploded.select(key, term_bucket(F.col("term"), num_features).alias("bucket"))
-    return bucketed.groupBy(key, "bucket").agg(F.count(F.lit(1)).alias("n"))
+    """One row per row of ``tokens`` and bucket hit: ``n`` tokens landing in it.
+
+    ``key`` is unique.  The buckets are those of the classifier's feature
+    vectors.  Each row's tokens are counted where they stand, so none is shuffled.
+    """
+    hashing = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=num_features)
+    vectors = hashing.transform(tokens.select(key, F.coalesce(tokens_col, F.array()).alias("_terms")))
+    hits = (vectors.select(key, F.unwrap_udt("_counts").alias("_v"))
+            .select(key, F.explode(F.arrays_zip("_v.indices", "_v.values")).alias("_hit")))
+    return hits.select(key, F.col("_hit.indices").alias("bucket"), F.col("_hit.values").cast("bigint").alias("n"))
 
 
 def idf_table(hashed: DataFrame, key: str, n_docs: int, min_doc_freq: int) -> DataFrame:

@@ -78,6 +78,12 @@ def backtest(past: DataFrame, future: DataFrame) -> DataFrame:
                     (F.coalesce("_n", F.lit(0)) / F.col("_total")).alias("base_share")))
 
 
+def newest_per_topic(posts: DataFrame, n: int) -> DataFrame:
+    """The ``n`` newest posts of each (category, topic), ``rank`` 1 newest, ties by ``post_id``."""
+    newest = Window.partitionBy("category", "topic").orderBy(F.col("created_utc").desc(), "post_id")
+    return posts.withColumn("rank", F.row_number().over(newest)).where(F.col("rank") <= n)
+
+
 def pool_sizes(pool: DataFrame) -> DataFrame:
     """``category, topic, m``: posts per pool (partial counts, one row per topic)."""
     return pool.groupBy("category", "topic").agg(F.count(F.lit(1)).alias("m"))

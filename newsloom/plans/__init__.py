@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from newsloom.plans import catalogue, classifier, corpus, evaluation, ingest, pages, serving, text, topics, users
+from newsloom.plans import catalogue, classifier, corpus, evaluation, ingest, pages, serving, text, topics, trends, users
 
 JOBS = {
     "validate_catalogue_rows": catalogue.validate_catalogue_rows,
@@ -70,4 +70,7 @@ JOBS = {
     "backtest_user_interests": users.backtest_user_interests,
     "build_serving_catalogue": serving.build_serving_catalogue,
     "backfill_late_posts": ingest.backfill_late_posts,
+    "notify_new_posts": users.notify_new_posts,
+    "feed_coverage": ingest.feed_coverage,
+    "trending_terms": trends.trending_terms,
 }

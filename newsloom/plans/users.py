@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from newsloom.operators import recommend as rec
 from newsloom.operators.evaluation import drift_by_version
 from newsloom.operators.users import dominant_by_count, latest_history, tracked_category_counts
+from newsloom.plans.ingest import incremental_feed_ingest
 from newsloom.plans.pages import linked_images
 from newsloom.plans.serving import served_posts
-from newsloom.plans.topics import scored_submissions, served_topic_models, topic_top_terms, user_topic_rows
+from newsloom.plans.topics import scored_catalogue, scored_submissions, served_topic_models, topic_top_terms, user_topic_rows
 from newsloom.session import Workspace
 from newsloom.sources.tables import read_table
 
@@ -110,6 +111,20 @@ def recommendation_feed(spark: SparkSession, data_dir: str, n: int = 5,
     return ws.write(feed, FEED_TABLE)
 
 
+def notify_new_posts(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Ingest what has landed and tell every user the ``n`` newest new posts on their topic of interest.
+
+    Users with the same interest get the same posts in the same order.  New posts
+    of a category without a topic model, and users without a topic, get no rows.
+    """
+    fresh = incremental_feed_ingest(spark, data_dir).checkpoint(eager=True)
+    topics = scored_catalogue(spark, data_dir, fresh).where("topic is not null").select("id", "topic")
+    newest = rec.newest_per_topic(fresh.join(topics, "id"), n)
+    interests = user_interests(spark, data_dir).select("user_name", "category", "topic")
+    return interests.join(newest, ["category", "topic"]).select(
+        "user_name", "rank", "post_id", "category", "topic", "descriptions", "created_utc", "source_url", "post_url")
+
+
 def recommendation_coverage(spark: SparkSession, data_dir: str, n: int = 5,
                             seed: int = DEFAULT_RECOMMEND_SEED) -> DataFrame:
     """How each topic pool is used by the recommendations of one run.

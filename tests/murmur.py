@@ -1,29 +1,12 @@
-"""Term hashing as used by the classifier's hashed term-count features.
+"""MurmurHash3 in plain Python, to check the buckets of hashed term counts.
 
 A term's bucket is the 32-bit MurmurHash3 (x86 variant, seed 42) of its UTF-8
 bytes, read as a signed integer, taken modulo the feature width and made
-non-negative.  That is the bucket Spark's ``HashingTF`` gives a term, so the
-tabular term counts here line up with the model's feature vectors.
-
-Spark SQL's ``hash()`` runs a variant that treats trailing bytes differently,
-so the bucket is computed in an Arrow-batched pandas UDF that hashes each
-distinct term of a batch once.
+non-negative.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
-
-# The hash travels to Python workers by value, so executors need not have
-# this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _C1 = 0xCC9E2D51
 _C2 = 0x1B873593
 _MASK = 0xFFFFFFFF
@@ -64,15 +47,3 @@ def murmur3_32(data: bytes, seed: int = 42) -> int:
 def term_bucket_value(term: str, num_features: int) -> int:
     """The non-negative bucket of ``term`` among ``num_features``."""
     return murmur3_32(term.encode("utf-8")) % num_features
-
-
-def term_bucket(term: Column, num_features: int) -> Column:
-    """Column expression: the hashed feature bucket of each term."""
-
-    @F.pandas_udf(IntegerType())
-    def _bucket(terms: pd.Series) -> pd.Series:
-        uniques = pd.unique(terms.dropna())
-        table = {t: term_bucket_value(t, num_features) for t in uniques}
-        return terms.map(table).astype("Int32")
-
-    return _bucket(term)

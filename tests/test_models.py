@@ -13,7 +13,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import functions as F
 
-from newsloom.functions.hashing import term_bucket_value
 from newsloom.operators import classifier as clf
 from newsloom.operators import coherence as coh
 from newsloom.operators import features as feat
@@ -25,6 +24,8 @@ from newsloom.plans import corpus as plan_corpus
 from newsloom.plans import text as plan_text
 from newsloom.sources.tables import read_table
 
+from murmur import term_bucket_value
+
 
 def test_idf_example_and_agreement_with_ml(spark):
     docs = spark.createDataFrame([(1, ["a", "b", "b"]), (2, ["a", "b"]), (3, ["a", "c"]),

@@ -10,10 +10,11 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from newsloom.functions import text as tf
-from newsloom.functions.hashing import term_bucket_value
 from newsloom.operators.cleaning import TextCleaner
 from newsloom.operators.lexicons import parse_abbreviations
 
+from murmur import term_bucket_value
+
 
 def _lexicons(spark):
     abbr = spark.createDataFrame(
