@@ -103,6 +103,33 @@ def split_sides(df: DataFrame, key: str, seed: int, test_share: float = 0.2) ->
     return df.withColumn("side", F.when(u < test_share, "test").otherwise("train"))
 
 
+def _cut(counts: DataFrame, value: str, wanted: int) -> tuple:
+    """The ``value`` at which the ``n`` rows of the largest values reach ``wanted``, and how many are due from it."""
+    so_far = F.sum("n").over(Window.orderBy(F.col(value).desc()))
+    row = counts.select(value, (F.col("n") - so_far + wanted).alias("due"), so_far.alias("sum")) \
+        .where(F.col("sum") >= wanted).orderBy(F.col(value).desc()).first()
+    return row[value], row["due"]
+
+
+def mark_newest(rows: DataFrame, one_in: int = 5) -> DataFrame:
+    """Adds boolean ``newest``: true for one row in ``one_in`` (rounded down), the last by ``created_utc``, then ``id``.
+
+    The cut is found from counts per day, then per time in its day, so the rows
+    are never sorted as a whole.
+    """
+    wanted = rows.count() // one_in
+    if not wanted:
+        return rows.withColumn("newest", F.lit(False))
+    times = rows.select("id", F.unix_micros("created_utc").alias("_time"))
+    times = times.withColumn("_day", F.floor(F.col("_time") / 86_400_000_000))
+    day, due = _cut(times.groupBy("_day").agg(F.count(F.lit(1)).alias("n")), "_day", wanted)
+    in_day = times.where(F.col("_day") == day)
+    time, due = _cut(in_day.groupBy("_time").agg(F.count(F.lit(1)).alias("n")), "_time", due)
+    first = in_day.where(F.col("_time") == time).orderBy(F.col("id").desc()).limit(due).agg(F.min("id")).first()[0]
+    at = F.unix_micros("created_utc")
+    return rows.withColumn("newest", (at > time) | ((at == time) & (F.col("id") >= first)))
+
+
 def assign_folds(df: DataFrame, key: str, seed: int, folds: int = 5) -> DataFrame:
     """Adds an int ``fold`` in [0, folds), a seeded function of the key alone."""
     u = seeded_uniform(seed, F.col(key), salt=":fold")

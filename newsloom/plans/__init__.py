@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from newsloom.plans import catalogue, classifier, corpus, evaluation, ingest, pages, serving, text, topics, trends, users
+from newsloom.plans import (catalogue, classifier, corpus, evaluation, ingest, pages, retraining, serving, text, topics,
+                            trends, users)
 
 JOBS = {
     "validate_catalogue_rows": catalogue.validate_catalogue_rows,
@@ -73,4 +74,5 @@ JOBS = {
     "notify_new_posts": users.notify_new_posts,
     "feed_coverage": ingest.feed_coverage,
     "trending_terms": trends.trending_terms,
+    "retrain_with_live_posts": retraining.retrain_with_live_posts,
 }
