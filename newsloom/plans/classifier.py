@@ -113,7 +113,7 @@ def predict_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def classifier_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, the served model's share of users' recent posts against
     the labelled corpus share, and its agreement with tracked-feed categories."""
-    scored = predict_user_categories(spark, data_dir).select("community", "category")
+    scored = predict_user_categories(spark, data_dir).select("community", "category").checkpoint(eager=True)
     return category_drift(read_table(spark, data_dir, "labeled_news"), scored,
                           read_table(spark, data_dir, "feeds"))
 

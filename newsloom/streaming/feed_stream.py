@@ -13,6 +13,10 @@ micro-batch is one ``foreachBatch`` call that:
 
 Steps 3 and 4 are idempotent, and the query's checkpoint records finished
 batches, so a stop and restart at any point neither loses nor repeats rows.
+
+A micro-batch doesn't read the whole catalogue.  Stored posts are looked up in
+the range of post ids that the batch lists, and the largest id above the last
+one on record.  The files' statistics let Spark skip what lies outside both.
 """
 
 from __future__ import annotations
@@ -35,6 +39,7 @@ LANDED_LISTING_SCHEMA = StructType([
     StructField("body", StringType(), True),
 ])
 
+
 class FeedStreamSink:
     """Where a feed stream writes: catalogue, cursor log and quarantine tables."""
 
@@ -43,16 +48,27 @@ class FeedStreamSink:
         self.posts = f"{self.root}/posts"
         self.cursors = f"{self.root}/cursor_log"
         self.quarantine = f"{self.root}/quarantine"
+        self.last_ids = f"{self.root}/last_ids"
         self.checkpoint = f"{self.root}/_checkpoint"
 
     def seed(self, spark: SparkSession, posts: DataFrame, cursor_log: DataFrame) -> None:
         """Start the sink from the stored catalogue and cursor log (first run only)."""
         if not path_exists(spark, self.posts):
-            posts.write.mode("overwrite").parquet(self.posts)
+            # Sorted files have narrow ranges of post ids, so a lookup skips most of them.
+            posts.sortWithinPartitions("post_id").write.mode("overwrite").parquet(self.posts)
         if not path_exists(spark, self.cursors):
             cursor_log.write.mode("overwrite").parquet(self.cursors)
 
 
+    def last_id(self, spark: SparkSession) -> int:
+        """The largest id in the catalogue, also if a run stopped before recording it."""
+        noted = 0
+        if path_exists(spark, self.last_ids):
+            noted = spark.read.schema("id long").parquet(self.last_ids).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        later = spark.read.parquet(self.posts).where(F.col("id") > noted)
+        return later.agg(F.coalesce(F.max("id"), F.lit(noted))).first()[0]
+
+
 def _append_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str]) -> DataFrame:
     if path_exists(spark, path):
         df = df.join(spark.read.parquet(path).select(*keys).distinct(), keys, "left_anti")
@@ -67,11 +83,16 @@ def process_batch(spark: SparkSession, batch: DataFrame, feeds: DataFrame,
     batch = batch.checkpoint(eager=True)
     _append_new(spark, lst.quarantine(batch), sink.quarantine, ["listing_id"])
     log = spark.read.parquet(sink.cursors)
-    stored = spark.read.parquet(sink.posts)
     cursors = ing.current_cursors(feeds, log)
-    elements = lst.flatten(batch, keep=["fetched_at"])
-    plan = ing.RunPlan(elements, feeds, cursors, stored, stream=True)
-    _append_new(spark, plan.new_posts, sink.posts, ["category", "post_id"])
+    elements = lst.flatten(batch, keep=["fetched_at"]).checkpoint(eager=True)
+    lowest, highest = elements.agg(F.min("post_id"), F.max("post_id")).first()
+    listed = spark.read.parquet(sink.posts).where(F.col("post_id").between(F.lit(lowest), F.lit(highest)))
+    last_id = sink.last_id(spark)
+    plan = ing.RunPlan(elements, feeds, cursors, listed, stream=True, last_id=last_id)
+    fresh = plan.new_posts.checkpoint(eager=True)
+    if not fresh.isEmpty():
+        fresh.write.mode("append").parquet(sink.posts)
+    spark.createDataFrame([(last_id + fresh.count(),)], "id long").write.mode("append").parquet(sink.last_ids)
     marks = plan.cursor_update().checkpoint(eager=True)
     next_run = (log.agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("m")).first()["m"]) + 1
     (marks.select(F.lit(next_run).cast("bigint").alias("run_id"), "feed", "last_time",
