@@ -69,6 +69,7 @@ JOBS = {
     "recommendation_feed": users.recommendation_feed,
     "recommendation_coverage": users.recommendation_coverage,
     "backtest_user_interests": users.backtest_user_interests,
+    "track_interest_changes": users.track_interest_changes,
     "build_serving_catalogue": serving.build_serving_catalogue,
     "backfill_late_posts": ingest.backfill_late_posts,
     "notify_new_posts": users.notify_new_posts,

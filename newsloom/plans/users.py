@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from newsloom.operators import recommend as rec
 from newsloom.operators.evaluation import drift_by_version
+from newsloom.operators.interest_changes import main_category_changes
 from newsloom.operators.users import dominant_by_count, latest_history, tracked_category_counts
+from newsloom.plans.classifier import classifier_version, predict_user_categories, served_classifier
 from newsloom.plans.ingest import incremental_feed_ingest
 from newsloom.plans.pages import linked_images
 from newsloom.plans.serving import served_posts
 from newsloom.plans.topics import scored_catalogue, scored_submissions, served_topic_models, topic_top_terms, user_topic_rows
 from newsloom.session import Workspace
-from newsloom.sources.tables import read_table
+from newsloom.sources.tables import read_table, table_path
+from newsloom.streaming.submission_stream import score_submission_stream
 
 DEFAULT_RECOMMEND_SEED = 11
 FEED_TABLE = "recommendation_feed"
@@ -177,6 +180,21 @@ def backtest_user_interests(spark: SparkSession, data_dir: str, cutoff: str = "2
     return rec.backtest(sides.where("_past"), sides.where("not _past"))
 
 
+def track_interest_changes(spark: SparkSession, data_dir: str, n: int = 100,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every change of a user's main category, so that only those users' recommendations need renewing.
+
+    Submissions are read as a stream that resumes where the last run ended.  A
+    refitted classifier starts a stream of its own, so changes never mix two models.
+    """
+    root = Workspace(spark, data_dir).path(f"submission_stream/{classifier_version(spark, data_dir)}")
+    scored = score_submission_stream(
+        spark, table_path(data_dir, "user_submissions"),
+        lambda rows: predict_user_categories(spark, data_dir, history=rows), root, max_files_per_trigger)
+    categories = [r.category for r in served_classifier(spark, data_dir).labels.select("category").collect()]
+    return main_category_changes(scored, categories, n)
+
+
 def classifier_drift_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each stored model version's predictions on recent posts lie from the corpus."""
     return drift_by_version(read_table(spark, data_dir, "submission_scores"), _history(spark, data_dir),
