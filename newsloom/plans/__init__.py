@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from newsloom.plans import (catalogue, classifier, corpus, evaluation, ingest, pages, retraining, serving, text, topics,
-                            trends, users)
+from newsloom.plans import (catalogue, classifier, corpus, erasure, evaluation, ingest, pages, retraining, serving, text,
+                            topics, trends, users)
 
 JOBS = {
     "validate_catalogue_rows": catalogue.validate_catalogue_rows,
@@ -76,4 +76,5 @@ JOBS = {
     "feed_coverage": ingest.feed_coverage,
     "trending_terms": trends.trending_terms,
     "retrain_with_live_posts": retraining.retrain_with_live_posts,
+    "erase_user_data": erasure.erase_user_data,
 }

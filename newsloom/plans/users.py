@@ -187,7 +187,7 @@ def track_interest_changes(spark: SparkSession, data_dir: str, n: int = 100,
     Submissions are read as a stream that resumes where the last run ended.  A
     refitted classifier starts a stream of its own, so changes never mix two models.
     """
-    root = Workspace(spark, data_dir).path(f"submission_stream/{classifier_version(spark, data_dir)}")
+    root = Workspace(spark, data_dir).stream_root(f"streams/submissions/{classifier_version(spark, data_dir)}")
     scored = score_submission_stream(
         spark, table_path(data_dir, "user_submissions"),
         lambda rows: predict_user_categories(spark, data_dir, history=rows), root, max_files_per_trigger)

@@ -98,6 +98,24 @@ class Workspace:
         fs, path = _file_system(self.spark, f"{folder}/{name}")
         fs.create(path, True).close()
 
+    def names(self, below: str = "") -> list[str]:
+        """All tables, models and streams that have a complete version."""
+        if below and self.exists(below):
+            return [below]
+        fs, folder = _file_system(self.spark, f"{self.root}/{below}" if below else self.root)
+        if not fs.exists(folder):
+            return []
+        return [name for status in fs.listStatus(folder) if status.isDirectory()
+                for name in self.names(f"{below}/{status.getPath().getName()}".lstrip("/"))]
+
+    def stream_root(self, name: str, restart: bool = False) -> str:
+        """Where stream ``name`` keeps its tables and checkpoint; a new folder if it is to start anew."""
+        root = None if restart else self.current(name)
+        if root is None:
+            root = self.next_version(name)
+            self.mark(root)
+        return root
+
     def exists(self, name: str) -> bool:
         """True when some version of ``name`` was written to its end."""
         return self.current(name) is not None
