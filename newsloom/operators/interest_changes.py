@@ -33,7 +33,7 @@ def numbered_submissions(rows: DataFrame) -> DataFrame:
 
 
 def main_category_changes(scored: DataFrame, categories: list[str], n: int = 100,
-                          chunk_rows: int = 100_000) -> DataFrame:
+                          chunk_rows: int = 10_000) -> DataFrame:
     """One row per submission that changes its user's main category, and one for each user's first.
 
     ``scored`` has ``user_name, post_id, created_utc, category``; repeated

@@ -191,14 +191,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint folder named by ``spark.checkpoint.dir``.
 
-    The cluster's setting is used as is.  Only where it is unset (a local
-    session, a test) a folder under the workspace root is taken instead.
+    The cluster's setting is used as is, and a cluster must have one.  Only a
+    local session without it takes a folder under the workspace root instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
     target = configured or f"{store_root(spark)}/checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
