@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.feature import HashingTF
@@ -142,3 +143,18 @@ def test_emoji_whole_words_leaves_links_alone(spark):
     assert whole[3] is None and plain[3] is None
     assert whole[4] == "lift-off rocket_ship \U0001F680!"
     assert whole[5] == ""
+
+
+@pytest.mark.parametrize("whole_words", [False, True])
+def test_one_pass_cleaning_equals_the_single_steps(spark, whole_words):
+    abbr, emoji, verbs = _lexicons(spark)
+    # Made-up texts with odd white space, digits of other scripts, letters that change in lower case, and symbols.
+    texts = [None, "", "  \x1f ", "He was running late :) brb", "B١² Kelvin İstanbul:/x :) Going", "a\x85b​c went_1"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    cleaner = TextCleaner(abbr, emoji, verbs, emoji_whole_words=whole_words)
+    steps = cleaner.expand_abbreviations(cleaner.strip_digits(df, "text", "a"), "a", "b")
+    steps = cleaner.lemmatize(cleaner.tokenize(cleaner.replace_emoji(steps, "b", "c"), "c", "d"), "d", "e")
+    expected = {r["id"]: r["f"] for r in cleaner.remove_stopwords(steps, "e", "f").collect()}
+    cleaned = cleaner.clean(df, "text")
+    assert {r["id"]: r["tokens"] for r in cleaned.collect()} == expected
+    assert "ArrowEvalPython" in cleaned._jdf.queryExecution().executedPlan().toString()
