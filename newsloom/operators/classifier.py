@@ -59,19 +59,24 @@ def lr_stage(settings: ClassifierSettings) -> LogisticRegression:
                               standardization=True, family="multinomial")
 
 
-# Training rows per partition.  Every optimiser iteration ships one dense
-# gradient (features x classes) per partition, so partitions are sized by
-# rows, not by the cluster: small corpora train in one partition, large ones
-# spread over as many as their size needs.
+# Training rows per partition, at least and at most.  Every optimiser iteration
+# ships one dense gradient (features x classes) per partition, so small corpora
+# train in one partition and larger ones on every core.
+LEAST_ROWS_PER_PARTITION = 10_000
 ROWS_PER_PARTITION = 200_000
 
 
+def training_partitions(n_rows: int, cores: int) -> int:
+    """One partition per core, unless they would hold too few or too many rows."""
+    return max(1, min(cores, n_rows // LEAST_ROWS_PER_PARTITION), -(-n_rows // ROWS_PER_PARTITION))
+
+
 def sized_for_training(df: DataFrame) -> DataFrame:
-    """``df`` coalesced to one partition per ``ROWS_PER_PARTITION`` rows, materialised."""
+    """``df`` materialised, in as many partitions as suit its rows and the cores."""
     df = df.checkpoint(eager=True)
-    n = df.count()
-    parts = max(1, -(-n // ROWS_PER_PARTITION))
-    return df.coalesce(parts) if parts < df.rdd.getNumPartitions() else df
+    parts = training_partitions(df.count(), df.sparkSession.sparkContext.defaultParallelism)
+    now = df.rdd.getNumPartitions()
+    return df.coalesce(parts) if parts < now else df.repartition(parts) if parts > now else df
 
 
 def attach_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:

@@ -91,3 +91,11 @@ def test_retraining_learns_from_posts_and_leaves_the_served_model(spark, sf001):
     assert ws.current(classifier.classifier_name(settings)) == served
     saved = clf.CategoryClassifier.load(spark, ws.current(retraining.retrained_name(settings)))
     assert _score(saved, examples.where("newest")) == pytest.approx(total["retrained_accuracy"])
+
+
+def test_large_corpora_train_on_every_core_and_small_ones_in_one_partition(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, cores * clf.LEAST_ROWS_PER_PARTITION, numPartitions=1)
+    assert clf.sized_for_training(rows).rdd.getNumPartitions() == cores
+    assert clf.sized_for_training(rows.limit(900).repartition(3)).rdd.getNumPartitions() == 1
+    assert clf.training_partitions(50 * clf.ROWS_PER_PARTITION, cores=12) == 50
