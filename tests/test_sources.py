@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from newsloom.session import spread_for_cpu
 from newsloom.sources.labeled import csv_scan, land_labeled
 
 
@@ -21,7 +24,6 @@ def test_csv_round_trip_and_landing(spark):
     read_train = csv_scan(spark, os.path.join(root, "train"))
     assert sorted(map(tuple, read_train.collect()), key=repr) == sorted(rows[:4], key=repr)
 
-    from pyspark.sql import functions as F
     files = {}
     for split, offset in (("train", 0), ("test", 100)):
         scanned = csv_scan(spark, os.path.join(root, split))
@@ -36,3 +38,19 @@ def test_csv_round_trip_and_landing(spark):
     assert reasons == ["category_too_long", "description_too_long"]
     land_labeled(spark, files, table, rejects)
     assert spark.read.parquet(table).count() == 4
+
+
+def test_rows_of_one_row_group_are_dealt_over_all_cores(spark, tmp_path):
+    path = str(tmp_path / "rows.parquet")
+    spark.range(40_000).coalesce(1).write.parquet(path)
+    split = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(split)
+    spark.conf.set(split, "8k")
+    try:
+        rows = spark.read.parquet(path)
+        cores = spark.sparkContext.defaultParallelism
+        assert rows.rdd.getNumPartitions() >= cores
+        sizes = spread_for_cpu(rows).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    finally:
+        spark.conf.set(split, before)
+    assert sizes.sum() == 40_000 and len(sizes) >= cores and sizes.max() < 2 * sizes.min()
