@@ -61,6 +61,19 @@ def test_topic_count_sweep_scores_each_count_like_a_single_model(spark, sf0001):
     assert {r["category"]: r["coherence"] for r in rows if r["k"] == 3} == pytest.approx(expected)
 
 
+def test_topic_count_sweep_prepares_documents_once_for_all_counts(spark, sf0001, monkeypatch):
+    prepared = []
+    prepare = tp.FittingDocuments.prepare
+
+    def counted(rows, category, vocab):
+        prepared.append(category)
+        return prepare(rows, category, vocab)
+
+    monkeypatch.setattr(tp.FittingDocuments, "prepare", counted)
+    assert topics.topic_count_sweep(spark, sf0001, range(2, 5), {"Sports": 3}).count() == 3
+    assert prepared == ["Sports"]
+
+
 def test_newest_fifth_is_cut_by_time_then_id(spark):
     start = dt.datetime(2023, 6, 1, tzinfo=dt.timezone.utc)
     rows = [(i, start + dt.timedelta(hours=(i * 7 % 23) // 4 * 9)) for i in range(43)]
