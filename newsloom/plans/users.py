@@ -142,9 +142,11 @@ def recommendation_coverage(spark: SparkSession, data_dir: str, n: int = 5,
     models = served_topic_models(spark, data_dir)
     grid = spark.createDataFrame([(c, t) for c, m in sorted(models.items()) for t in range(m.k)],
                                  "category string, topic int")
-    pools = served_posts(spark, data_dir).groupBy("category", "topic").agg(
-        F.count(F.lit(1)).alias("pool_size"))
-    picks = recommend_posts(spark, data_dir, n, seed).groupBy("category", "topic").agg(
+    interests = user_interests(spark, data_dir).checkpoint(eager=True)
+    # Only keys are counted, so the pool is built once, without the posts' texts and links.
+    pool = served_posts(spark, data_dir).select("id", "category", "topic").checkpoint(eager=True)
+    pools = pool.groupBy("category", "topic").agg(F.count(F.lit(1)).alias("pool_size"))
+    picks = rec.recommend(interests, pool, n, seed).groupBy("category", "topic").agg(
         F.count_distinct("user_name").alias("users"),
         F.count(F.lit(1)).alias("picks"),
         F.count_distinct("id").alias("shown_posts"))
