@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from newsloom.session import spread_for_cpu
+from newsloom.session import Workspace, spread_for_cpu
 from newsloom.sources.labeled import csv_scan, land_labeled
 
 
@@ -54,3 +54,16 @@ def test_rows_of_one_row_group_are_dealt_over_all_cores(spark, tmp_path):
     finally:
         spark.conf.set(split, before)
     assert sizes.sum() == 40_000 and len(sizes) >= cores and sizes.max() < 2 * sizes.min()
+
+
+def test_rows_added_to_a_stored_table_are_built_on_all_cores(spark, tmp_path):
+    ws = Workspace(spark, str(tmp_path))
+    partitions = []
+
+    def build(rows):
+        partitions.append(rows.rdd.getNumPartitions())
+        return rows
+
+    ws.extended("numbers", spark.range(100), ["id"], build)
+    assert ws.extended("numbers", spark.range(1000), ["id"], build).distinct().count() == 1000
+    assert partitions[1] >= spark.sparkContext.defaultParallelism
