@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, IDFModel, VectorSlicer
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,18 +125,43 @@ def active_slicer(idf_model: IDFModel) -> VectorSlicer:
     return VectorSlicer(inputCol="features", outputCol="active", indices=active)
 
 
+def least_emptying_penalty(features: DataFrame) -> float:
+    """The L1 penalty from which on every coefficient of the best model is 0.
+
+    With all coefficients 0, class ``k`` has its share ``p_k`` of the rows as its
+    probability everywhere.  The loss then changes with the coefficient of
+    standardised column ``j`` by ``p_k * (mean_j - mean_j of class k) / std_j``.
+    The loss is convex, so no coefficient leaves 0 if the penalty is larger than all of these.
+    """
+    whole = features.select(Summarizer.metrics("count", "mean", "std").summary(F.col("active")).alias("s")).first()["s"]
+    mean, std = whole["mean"].toArray(), whole["std"].toArray()
+    varying = std > 0
+    classes = features.groupBy("label").agg(
+        Summarizer.metrics("count", "mean").summary(F.col("active")).alias("s")).collect()
+    slopes = [r["s"]["count"] / whole["count"] * np.abs(mean - r["s"]["mean"].toArray())[varying] / std[varying]
+              for r in classes]
+    return max((float(s.max()) for s in slopes if s.size), default=0.0)
+
+
 def fit_on_hashed(hashed: DataFrame, settings: ClassifierSettings,
                   lr_settings: list[ClassifierSettings] | None = None):
     """Fits IDF on ``hashed`` (``tf``, ``label``), then one LR per entry of
     ``lr_settings`` (default: ``settings`` itself).  Returns the feature stages
-    and the fitted LR models."""
+    and the fitted LR models.
+
+    The optimiser starts from coefficients of 0 and the class shares.  Where the
+    penalty keeps it there, it would search for a better step in vain, over all
+    rows each time, so it is not sent to search.
+    """
     idf_model = idf_stage(settings).fit(hashed)
     slicer = active_slicer(idf_model)
     features = slicer.transform(idf_model.transform(hashed)).select("active", "label")
     features = sized_for_training(features)
+    emptying = least_emptying_penalty(features) if lr_settings else np.inf
     models = []
     for s in (lr_settings or [settings]):
-        models.append(lr_stage(s).setFeaturesCol("active").fit(features))
+        stays = s.reg_param * s.elastic_net_param > emptying
+        models.append(lr_stage(replace(s, max_iter=0) if stays else s).setFeaturesCol("active").fit(features))
     return idf_model, slicer, models
 
 

@@ -45,6 +45,26 @@ def test_grid_search_and_floor_sweep_agree_with_single_fits(spark, sf0001):
     assert [r for r in sweep.values() if r["is_best"]] == [top]
 
 
+def test_penalties_that_empty_the_model_are_not_searched(spark, sf0001):
+    rows = labeled_tokens(spark, sf0001)
+    hashed = clf.hashing_stage(classifier.SERVED).transform(
+        clf.attach_labels(rows, clf.label_index(rows))).select("tf", "label").checkpoint()
+    settings = clf.with_settings(classifier.SERVED, 2, 0.1, 1.0)
+    idf_model, slicer, _ = clf.fit_on_hashed(hashed, settings)
+    features = slicer.transform(idf_model.transform(hashed)).select("active", "label").checkpoint()
+    least = clf.least_emptying_penalty(features)
+    below, above = (clf.lr_stage(clf.with_settings(settings, 2, least * f, 1.0)).setFeaturesCol("active").fit(features)
+                    for f in (0.95, 1.05))
+    assert below.coefficientMatrix.toArray().any() and not above.coefficientMatrix.toArray().any()
+
+    grid = [clf.with_settings(settings, 2, least * f, 1.0) for f in (0.95, 1.05)]
+    _, _, (searched, empty) = clf.fit_on_hashed(hashed, settings, grid)
+    assert searched.summary.totalIterations > 0 and empty.summary.totalIterations == 0
+    assert searched.coefficientMatrix.toArray() == pytest.approx(below.coefficientMatrix.toArray())
+    assert not empty.coefficientMatrix.toArray().any()
+    assert empty.interceptVector.toArray().argmax() == above.interceptVector.toArray().argmax()
+
+
 def test_topic_count_sweep_scores_each_count_like_a_single_model(spark, sf0001):
     counts = {"Business": 3, "Sports": 3}
     rows = topics.topic_count_sweep(spark, sf0001, range(2, 4), counts).collect()
