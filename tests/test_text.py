@@ -158,3 +158,13 @@ def test_one_pass_cleaning_equals_the_single_steps(spark, whole_words):
     cleaned = cleaner.clean(df, "text")
     assert {r["id"]: r["tokens"] for r in cleaned.collect()} == expected
     assert "ArrowEvalPython" in cleaned._jdf.queryExecution().executedPlan().toString()
+
+
+def test_one_pass_over_a_text_drops_stop_words_and_all_digits(spark):
+    # Made-up texts: with and without ASCII only, with other digits, abbreviations and emoticons.
+    texts = ["The 3 cats were 42running pls", "THE \u0663caf\u00e9 runs\u00b2 pls :) and", "it is what it is", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    tokens = tf.lemmas_of_text(F.col("text"), {"pls": "please"}, [(":)", "Happy")], ["run", "Be"], {"were": ["Be"]},
+                               stop_words=["the", "and", "be", "It", "is", "what"])
+    got = {r["id"]: r["t"] for r in rows.select("id", tokens.alias("t")).collect()}
+    assert got == {0: ["cats", "running", "please"], 1: ["caf", "run", "please", "happy"], 2: [], 3: [], 4: []}
