@@ -94,6 +94,20 @@ def test_topic_count_sweep_prepares_documents_once_for_all_counts(spark, sf0001,
     assert prepared == ["Sports"]
 
 
+def test_submissions_leave_their_titles_behind_once_they_are_tokens(spark, sf0001, monkeypatch):
+    seen = []
+    score = tp.score_by_category
+
+    def noted(rows, *args, **kw):
+        seen.append(sorted(rows.columns))
+        return score(rows, *args, **kw)
+
+    topics.served_topic_models(spark, sf0001)
+    monkeypatch.setattr(tp, "score_by_category", noted)
+    assert topics.score_user_posts(spark, sf0001).columns == ["user_name", "post_id", "category", "topic"]
+    assert seen == [["category", "post_id", "tokens", "user_name"]]
+
+
 def test_newest_fifth_is_cut_by_time_then_id(spark):
     start = dt.datetime(2023, 6, 1, tzinfo=dt.timezone.utc)
     rows = [(i, start + dt.timedelta(hours=(i * 7 % 23) // 4 * 9)) for i in range(43)]
