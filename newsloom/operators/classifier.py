@@ -72,17 +72,24 @@ def training_partitions(n_rows: int, cores: int) -> int:
     return max(1, min(cores, n_rows // LEAST_ROWS_PER_PARTITION), -(-n_rows // ROWS_PER_PARTITION))
 
 
-def sized_for_training(df: DataFrame) -> DataFrame:
-    """``df`` materialised, in as many partitions as suit its rows and the cores."""
-    df = df.checkpoint(eager=True)
-    parts = training_partitions(df.count(), df.sparkSession.sparkContext.defaultParallelism)
-    now = df.rdd.getNumPartitions()
-    return df.coalesce(parts) if parts < now else df.repartition(parts) if parts > now else df
+def sized_for_training(df: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """``df`` (of ``n_rows``, if known) materialised, in as many partitions as suit its rows and the cores.
+
+    Each optimiser step waits for the largest partition, so they get equal numbers of rows.
+    """
+    if n_rows is None:
+        df = df.checkpoint(eager=True)
+        n_rows = df.count()
+    parts = training_partitions(n_rows, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(parts).checkpoint(eager=True) if parts > 1 else df.checkpoint(eager=True).coalesce(1)
 
 
 def attach_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Adds a double ``label`` from the label table (rows of unknown classes drop)."""
-    return rows.join(labels.select("category", F.col("label").cast("double").alias("label")),
+    """Adds a double ``label`` from the label table (rows of unknown classes drop).
+
+    The few labels go to the rows: dealt by category, most rows would meet in a few tasks.
+    """
+    return rows.join(F.broadcast(labels.select("category", F.col("label").cast("double").alias("label"))),
                      "category")
 
 
@@ -156,7 +163,7 @@ def fit_on_hashed(hashed: DataFrame, settings: ClassifierSettings,
     idf_model = idf_stage(settings).fit(hashed)
     slicer = active_slicer(idf_model)
     features = slicer.transform(idf_model.transform(hashed)).select("active", "label")
-    features = sized_for_training(features)
+    features = sized_for_training(features, idf_model.numDocs)
     emptying = least_emptying_penalty(features) if lr_settings else np.inf
     models = []
     for s in (lr_settings or [settings]):
@@ -171,7 +178,7 @@ def fit_classifier(rows: DataFrame, settings: ClassifierSettings = ClassifierSet
     labels = label_index(rows).checkpoint(eager=True)
     hashing = hashing_stage(settings)
     hashed = hashing.transform(attach_labels(rows.select("category", "tokens"), labels))
-    hashed = sized_for_training(hashed.select("tf", "label"))
+    hashed = hashed.select("tf", "label").checkpoint(eager=True)
     idf_model, slicer, (lr_model,) = fit_on_hashed(hashed, settings)
     return CategoryClassifier(PipelineModel(stages=[hashing, idf_model, slicer, lr_model]),
                               labels)

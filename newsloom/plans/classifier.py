@@ -16,7 +16,7 @@ from newsloom.operators.evaluation import category_drift, class_ratios
 from newsloom.operators.features import split_sides
 from newsloom.operators.users import latest_history
 from newsloom.plans.text import labeled_tokens
-from newsloom.session import Workspace, spread_for_cpu
+from newsloom.session import Workspace, even_partitions, spread_for_cpu
 from newsloom.sources.tables import read_table
 
 SERVED = clf.ClassifierSettings()
@@ -62,11 +62,12 @@ def train_category_classifier(spark: SparkSession, data_dir: str,
 def user_history_tokens(spark: SparkSession, data_dir: str, n: int = 100,
                         history: DataFrame | None = None) -> DataFrame:
     """Users' recent submissions (or the given ``history`` rows) with their titles cleaned once."""
+    # Cleaning and scoring are CPU-heavy per row, so rows are dealt over every core first.
     if history is None:
-        history = latest_history(read_table(spark, data_dir, "user_submissions"), n)
-    # Materialised once: cleaning and scoring are CPU-heavy per row and run on
-    # every core, without recomputing the ranking shuffle.
-    history = spread_for_cpu(history.checkpoint(eager=True))
+        submissions = read_table(spark, data_dir, "user_submissions")
+        history = latest_history(submissions, n).repartition(even_partitions(submissions))
+    else:
+        history = spread_for_cpu(history.checkpoint(eager=True))
     keyed = history.withColumn("_row", F.concat_ws("\u0000", "user_name", "post_id"))
     cleaner = TextCleaner.from_tables(spark, data_dir)
     return cleaner.clean(keyed, "title", "tokens", key="_row").drop("_row")

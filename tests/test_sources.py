@@ -56,6 +56,12 @@ def test_rows_of_one_row_group_are_dealt_over_all_cores(spark, tmp_path):
     assert sizes.sum() == 40_000 and len(sizes) >= cores and sizes.max() < 2 * sizes.min()
 
 
+def test_rows_dealt_for_cpu_heavy_work_keep_every_core_busy_to_the_end(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for parts, dealt in ((1, cores), (cores, cores), (cores + 1, 2 * cores)):
+        assert spread_for_cpu(spark.range(0, 1000, numPartitions=parts)).rdd.getNumPartitions() == dealt
+
+
 def test_rows_added_to_a_stored_table_are_built_on_all_cores(spark, tmp_path):
     ws = Workspace(spark, str(tmp_path))
     partitions = []

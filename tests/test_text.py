@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -168,3 +169,25 @@ def test_one_pass_over_a_text_drops_stop_words_and_all_digits(spark):
                                stop_words=["the", "and", "be", "It", "is", "what"])
     got = {r["id"]: r["t"] for r in rows.select("id", tokens.alias("t")).collect()}
     assert got == {0: ["cats", "running", "please"], 1: ["caf", "run", "please", "happy"], 2: [], 3: [], 4: []}
+
+
+def test_words_that_recur_are_cleaned_once_unless_symbols_span_words(spark, monkeypatch):
+    functions = []
+    monkeypatch.setattr(F, "arrow_udf", lambda function, _: functions.append(function) or (lambda text: text))
+    for symbol in (":)", ") :"):
+        tf.lemmas_of_text(F.col("text"), {"pls": "please"}, [(symbol, " Happy ")], [], {})
+
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, key, default=None):
+            self.lookups += 1
+            return super().get(key, default)
+
+    counted = Counted({"pls": "please"})
+    tf.lemmas_of_text(F.col("text"), counted, [(":)", " Happy ")], [], {})
+    texts = pa.array([b"go pls:) :go", b"go pls:) :go", None])
+    apart, spanning, cached = [next(f(iter([texts]))).to_pylist() for f in functions]
+    assert apart == cached == [["go", "pls", "happy", "go"]] * 2 + [[]]
+    assert spanning == [["go", "pls", "happy", "go"]] * 2 + [[]]
+    assert counted.lookups == 3

@@ -146,3 +146,26 @@ def test_large_corpora_train_on_every_core_and_small_ones_in_one_partition(spark
     assert clf.sized_for_training(rows).rdd.getNumPartitions() == cores
     assert clf.sized_for_training(rows.limit(900).repartition(3)).rdd.getNumPartitions() == 1
     assert clf.training_partitions(50 * clf.ROWS_PER_PARTITION, cores=12) == 50
+
+
+def test_partitions_for_training_hold_equal_numbers_of_rows(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, cores * clf.LEAST_ROWS_PER_PARTITION, numPartitions=cores + 2)
+    for sized in (clf.sized_for_training(rows), clf.sized_for_training(rows, rows.count())):
+        sizes = [r["count"] for r in sized.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == cores and max(sizes) < 1.1 * min(sizes)
+
+
+def test_labels_reach_rows_without_dealing_them_by_category(spark):
+    labels = spark.createDataFrame([("World", 0, 9), ("Sports", 1, 5)], "category string, label int, n long")
+    rows = spark.range(0, 800, numPartitions=8).select("id", F.lit("World").alias("category"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    # As for a label table whose size Spark doesn't know.
+    spark.conf.set(threshold, "-1")
+    try:
+        labelled = clf.attach_labels(rows, labels)
+        assert labelled.where("label = 0").count() == 800
+        assert "hashpartitioning" not in labelled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
